@@ -325,11 +325,8 @@ class ManagedTable:
     def publish(self, new: dict[tuple, str], drop: Sequence[Part]) -> None:
         """Register staged partitions, then drop replaced ones, then remove their files."""
         current = {p.key(): p for p in self.layout() if not p.archived}
-        adds = [(k, loc) for k, loc in new.items() if k not in current]
         moves = [(k, loc) for k, loc in new.items() if k in current]
-        if adds:
-            clauses = " ".join(f"{_spec_sql(Part(*k))} LOCATION '{loc}'" for k, loc in adds)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        self.register({k: loc for k, loc in new.items() if k not in current})
         old_locations = []
         for k, loc in moves:
             old_locations.append(self._locations.get(k))
@@ -345,11 +342,12 @@ class ManagedTable:
             if loc:
                 remove_written(self.spark, self.written, loc)
 
-    def reroute(self, plan: Plan, expected_extra: int = 0, rebalance: bool = False) -> dict[tuple, str]:
-        """Re-assign the rows of ``plan.sources`` to ``plan.targets`` in one job and publish.
+    def stage_plan(self, plan: Plan, expected_extra: int = 0, rebalance: bool = False) -> tuple[dict[tuple, str], list[Part]]:
+        """Write the rows of ``plan.sources`` re-assigned to ``plan.targets``; nothing is published.
 
         Rows no target covers go to the default partition when
-        ``plan.keep_default`` is set, which is then rewritten too.
+        ``plan.keep_default`` is set, which is then rewritten too.  Returns the
+        staged folders and the partitions they replace.
         """
         default = self.default()
         targets = list(plan.targets)
@@ -378,10 +376,23 @@ class ManagedTable:
             F.col("new_end").alias("part_end"),
             F.col("new_tier").alias("tier"),
         )
-        staged = self.stage(routed, targets, expected, rebalance=rebalance)
+        return self.stage(routed, targets, expected, rebalance=rebalance), sources
+
+    def reroute(self, plan: Plan, expected_extra: int = 0, rebalance: bool = False) -> dict[tuple, str]:
+        """Re-assign the rows of ``plan.sources`` to ``plan.targets`` in one job and publish."""
+        staged, sources = self.stage_plan(plan, expected_extra, rebalance)
         self.publish(staged, sources)
         return staged
 
+    def register(self, new: dict[tuple, str]) -> None:
+        """Register staged partitions that do not exist yet (the first step of publishing)."""
+        current = {p.key() for p in self.layout() if not p.archived}
+        adds = [(k, loc) for k, loc in new.items() if k not in current]
+        if adds:
+            clauses = " ".join(f"{_spec_sql(Part(*k))} LOCATION '{loc}'" for k, loc in adds)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+            self._locations.update(dict(adds))
+
     def load(self, rows: DataFrame, ranges: Sequence[Part], quarantine_root: str | None = None) -> dict[str, int]:
         """Initial load: register ``ranges`` and the default, route ``rows`` into them.
 
@@ -485,6 +496,32 @@ class ManagedTable:
                 remove_written(self.spark, self.written, self.archive_location(p))
 
     # ----------------------------------------------------------- maintenance
+    def location(self, p: Part) -> str | None:
+        """The folder a partition is registered at (asked of the catalog when not known)."""
+        if not p.archived and p.key() in self._locations:
+            return self._locations[p.key()]
+        table = self.archive_name if p.archived else self.name
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} {_spec_sql(p)}").collect()
+        for r in rows:
+            if r[0] == "Location":
+                return r[1]
+        return None
+
+    def unregister(self, parts: Sequence[Part]) -> None:
+        """Drop partitions from the catalog and remove their folders (when this process wrote them)."""
+        locations = [self.location(p) for p in parts]
+        live = [p for p in parts if not p.archived]
+        arch = [p for p in parts if p.archived]
+        if live:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS " + ", ".join(_spec_sql(p) for p in live))
+        if arch:
+            self.spark.sql(f"ALTER TABLE {self.archive_name} DROP IF EXISTS " + ", ".join(_spec_sql(p) for p in arch))
+        for p in live:
+            self._locations.pop(p.key(), None)
+        for loc in locations:
+            if loc:
+                remove_written(self.spark, self.written, loc)
+
     def registered_locations(self) -> dict[tuple, str]:
         """Folder of every partition registered through this object."""
         return dict(self._locations)

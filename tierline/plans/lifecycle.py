@@ -199,17 +199,14 @@ def merge_bucket(table: ManagedTable, start: dt.date, step: str, tier: str) -> d
     return _merge(table, [((lo, hi), members)], tier)
 
 
-def merge_partitions(
-    table: ManagedTable, as_of, step: str, lower: str, upper: str, tier: str, limit: int | None = 5
-) -> dict[tuple, str]:
-    """Align to the grid, then merge fragmented buckets oldest first onto ``tier``.
+def merge_plan(table: ManagedTable, as_of, step: str, lower: str, upper: str, limit: int | None = 5) -> list[tuple[tuple, list[Part]]]:
+    """Buckets a merge would rewrite, with their members, on the current layout.
 
-    The limit counts member ranges: members of fragmented buckets are sorted
-    by start, the first ``limit`` taken, and each bucket with a taken member
-    is merged whole.  Buckets with an archived member are skipped; a bucket
-    that already is one range stays, whatever its tier.
+    A bucket is fragmented when its members (ranges overlapping it) span
+    exactly the bucket and number more than one; buckets with an archived
+    member are skipped.  Members of fragmented buckets are sorted by start,
+    the first ``limit`` taken, and each bucket with a taken member is chosen.
     """
-    actions = align_partitions(table, as_of, step, lower, upper)
     points = [p.date() for p in grid(table.spark, as_of, step, lower, upper)]
     ranges = table.ranges()
     fragmented = []
@@ -221,7 +218,25 @@ def merge_partitions(
             fragmented.append(((lo, hi), members))
     taken = sorted((m.start, bucket) for bucket, members in fragmented for m in members)
     chosen = {bucket for _, bucket in taken[: (limit or 0)]}
-    merged = _merge(table, [(b, m) for b, m in fragmented if b in chosen], tier)
+    return [(b, m) for b, m in fragmented if b in chosen]
+
+
+def merge_target(bucket: tuple, members: Sequence[Part], tier: str) -> Plan:
+    """The rewrite that merges one bucket's members into one range on ``tier``."""
+    lo, hi = bucket
+    return Plan(targets=[Part(lo, hi, tier)], sources=list(members), keep_default=not _tiles(members, lo, hi))
+
+
+def merge_partitions(
+    table: ManagedTable, as_of, step: str, lower: str, upper: str, tier: str, limit: int | None = 5
+) -> dict[tuple, str]:
+    """Align to the grid, then merge fragmented buckets oldest first onto ``tier``.
+
+    The limit counts member ranges (see :func:`merge_plan`); a bucket that
+    already is one range stays, whatever its tier.
+    """
+    actions = align_partitions(table, as_of, step, lower, upper)
+    merged = _merge(table, merge_plan(table, as_of, step, lower, upper, limit), tier)
     live = {p.key() for p in table.layout()}
     actions = {k: v for k, v in actions.items() if k in live}
     actions.update(merged)

@@ -217,3 +217,31 @@ def default_partition_profile_job(spark: SparkSession, folder: str) -> DataFrame
 
     table, _ = build_openings(spark, folder)
     return default_profile(table)
+
+
+# Reference SQL (DuckDB) for the initial load: each openings row routed to the
+# catalog range covering its key; archived ranges are left out, uncovered and
+# NULL keys land in the default partition.  Ranges whose bounds cannot be read
+# are not ranges.
+LOAD_RANGE_TABLE_SQL = """
+WITH layout AS (
+  SELECT * FROM (
+  SELECT try_cast(regexp_extract(partitionrangestart, '^''([^'']*)''::', 1) AS DATE) AS part_start,
+         try_cast(regexp_extract(partitionrangeend, '^''([^'']*)''::', 1) AS DATE) AS part_end,
+         CASE WHEN partitionname LIKE '%\\_ext\\_s3' ESCAPE '\\' THEN 's3' ELSE partitiontablespace END AS tier
+  FROM partition_catalog
+  WHERE schemaname = 'retail' AND tablename = 'openings' AND NOT coalesce(partitionisdefault, false)
+  ) WHERE part_start IS NOT NULL AND part_end IS NOT NULL
+),
+routed AS (
+  SELECT o.amt, l.part_start, l.part_end, coalesce(l.tier, 'pg_default') AS tier
+  FROM openings o LEFT JOIN layout l ON o.opened_date >= l.part_start AND o.opened_date < l.part_end
+),
+live AS (SELECT * FROM layout WHERE tier <> 's3' UNION ALL SELECT NULL, NULL, 'pg_default')
+SELECT l.part_start, l.part_end, l.tier,
+       CAST(count(r.tier) AS BIGINT) AS n_rows,
+       CAST(sum(r.amt) AS DECIMAL(20,2)) AS amt_sum
+FROM live l LEFT JOIN routed r
+  ON l.part_start IS NOT DISTINCT FROM r.part_start AND l.part_end IS NOT DISTINCT FROM r.part_end AND l.tier = r.tier
+GROUP BY l.part_start, l.part_end, l.tier
+"""

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.columns import with_bound_column
 from tierline.functions.intervals import parse_interval, subtract_interval
 from tierline.functions.overlaps import window_overlaps
 from tierline.functions.periods import grid_points
@@ -84,7 +85,7 @@ def resolve_windows(ops: Column, now: Column) -> Column:
 def document_windows(docs: DataFrame, as_of) -> DataFrame:
     """Passing documents with ``wins``: their operations with resolved windows."""
     now = as_of_literal(as_of)
-    return parse_documents(docs).filter("passes").withColumn("wins", resolve_windows(F.col("ops"), now))
+    return with_bound_column(parse_documents(docs).filter("passes"), "wins", resolve_windows(F.col("ops"), now))
 
 
 def _windows(docs: DataFrame, as_of) -> DataFrame:
@@ -268,7 +269,7 @@ def rule_failures(docs: DataFrame, as_of, rule: str) -> DataFrame:
 def policy_audit(docs: DataFrame, as_of) -> DataFrame:
     """One row per broken rule per document; a document that does not parse gets ``parse_error``."""
     now = as_of_literal(as_of)
-    parsed = parse_documents(docs).withColumn("wins", resolve_windows(F.col("ops"), now))
+    parsed = with_bound_column(parse_documents(docs), "wins", resolve_windows(F.col("ops"), now))
     preds = rule_predicates(F.col("wins"))
     broken = F.filter(
         F.array(*[F.when(F.coalesce(preds[r], F.lit(False)), F.lit(r)) for r in RULES]),

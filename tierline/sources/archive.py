@@ -127,29 +127,28 @@ def decode_lines(lines: DataFrame, schema: StructType, line_col: str = "line", k
     ``_reason`` is NULL for a well-formed line, ``field_count`` when the line
     does not have one field per column, else ``bad_value``.  Columns named in
     ``keep`` are carried through.
+
+    The split fields are bound once as a lambda variable and the decoded
+    record comes out of a generator (``inline``), so a later filter on
+    ``_reason`` cannot be pushed into the decode and repeat it per reference.
     """
     keep = keep or []
     n = len(schema.fields)
-    staged = lines.withColumn("_fields", split_fields(F.col(line_col))).withColumn(
-        "_texts", F.transform("_fields", unescape)
-    )
-    values, oks = [], []
-    for i, f in enumerate(schema.fields):
-        text = F.try_element_at(F.col("_texts"), F.lit(i + 1))
-        value, ok = _convert(text, f.dataType)
-        values.append(value.alias(f.name))
-        oks.append(ok)
-    typed = staged.select(
-        *keep,
-        F.size("_fields").alias("_n_fields"),
-        *values,
-        F.array(*[F.coalesce(ok, F.lit(False)) for ok in oks]).alias("_oks"),
-    )
-    reason = (
-        F.when(F.col("_n_fields") != n, F.lit("field_count"))
-        .when(~F.array_min("_oks"), F.lit("bad_value"))
-    )
-    return typed.withColumn("_reason", reason).drop("_n_fields", "_oks")
+
+    def decode(texts: Column) -> Column:
+        values, oks = [], []
+        for i, f in enumerate(schema.fields):
+            value, ok = _convert(F.try_element_at(texts, F.lit(i + 1)), f.dataType)
+            values.append(value.alias(f.name))
+            oks.append(F.coalesce(ok, F.lit(False)))
+        reason = F.when(F.size(texts) != n, F.lit("field_count")).when(
+            ~F.array_min(F.array(*oks)), F.lit("bad_value")
+        )
+        return F.struct(*values, reason.alias("_reason"))
+
+    texts = F.transform(split_fields(F.col(line_col)), unescape)
+    decoded = F.transform(F.array(texts), decode)
+    return lines.select(*keep, F.inline(decoded))
 
 
 def openings_schema() -> StructType:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.columns import with_bound_column
 from tierline.functions.intervals import is_interval_text
 
 # The operations a policy may contain, in the order a run applies them.
@@ -105,15 +106,18 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``passes`` (an array with no erroneous operation).
     """
     elements = F.from_json(F.col("operations"), "array<string>")
-    return (
-        docs.withColumn("_elements", elements)
-        .withColumn("is_array", F.col("_elements").isNotNull())
-        .withColumn("ops", F.transform(F.col("_elements"), lambda e, i: _operation_struct(e, i)))
-        .withColumn(
-            "passes",
-            F.col("is_array") & ~F.coalesce(F.exists("ops", lambda o: o["error"].isNotNull()), F.lit(False)),
-        )
-        .drop("_elements")
+    parsed = with_bound_column(docs, "_parsed", F.struct(
+        elements.isNotNull().alias("is_array"),
+        F.transform(elements, lambda e, i: _operation_struct(e, i)).alias("ops"),
+    ))
+    return parsed.select(
+        *docs.columns,
+        F.col("_parsed.is_array").alias("is_array"),
+        F.col("_parsed.ops").alias("ops"),
+        (
+            F.col("_parsed.is_array")
+            & ~F.coalesce(F.exists("_parsed.ops", lambda o: o["error"].isNotNull()), F.lit(False))
+        ).alias("passes"),
     )
 
 

@@ -109,3 +109,24 @@ def test_window_overlap_brute_force(spark):
         assert r.o == _py_overlap(r.s1, r.e1, r.s2, r.e2), tuple(r)
         flipped = _py_overlap(r.s2, r.e2, r.s1, r.e1)
         assert r.o == flipped
+
+
+def test_planning_calendar_matches_expressions(spark):
+    from tierline.functions import calendar as cal
+
+    as_of = dt.datetime(2024, 7, 1, 12, 0)
+    windows = [("1 month", "2 year", "-3 month"), ("3 month", "2 year", "1 year"), ("1 week", "1 year 1 month", "-1 month"),
+               ("1 year", "8 year", "2 year"), ("1 month 1 day", "1 year", "1 month"), (None, "3 month", "1 month")]
+    now = F.lit(as_of).cast("timestamp_ntz")
+    for step, lo, hi in windows:
+        older = subtract_interval(now, interval_literal(lo))
+        newer = subtract_interval(now, interval_literal(hi))
+        step_col = interval_literal(step) if step else F.lit(None)
+        want = spark.range(1).select(grid_points(step_col, older, newer).alias("p")).first().p
+        assert cal.grid(as_of, step, lo, hi) == want, (step, lo, hi)
+    start, finish = dt.datetime(2023, 1, 31), dt.datetime(2024, 3, 1)
+    for step in ["1 month", "2 week", "1 month 3 day"]:
+        want = spark.range(1).select(
+            series(F.lit(start).cast("timestamp_ntz"), F.lit(finish).cast("timestamp_ntz"), interval_literal(step)).alias("p")
+        ).first().p
+        assert cal.series(start, finish, step) == want, step

@@ -16,58 +16,45 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from tierline.functions.intervals import add_interval, interval_literal, subtract_interval
+from tierline.functions import calendar as cal
 from tierline.functions.names import ARCHIVE_TIER, HOT_TIER
-from tierline.functions.periods import grid_points, series
-from tierline.operators.policy import as_of_literal
 from tierline.plans.managed import LayoutError, ManagedTable, Part, Plan
 
 
 # ------------------------------------------------------------- calendar math
+# Planning works on a handful of dates, computed on the driver with the same
+# rules as the column expressions (see tierline.functions.calendar).
 def _as_ts(d: dt.date | dt.datetime) -> dt.datetime:
     return d if isinstance(d, dt.datetime) else dt.datetime(d.year, d.month, d.day)
 
 
-def step_points(spark: SparkSession, start: dt.date, finish: dt.date, step: str) -> list[dt.date]:
-    """``start, start + step, ...`` up to ``finish`` by repeated addition (a tiny Spark job)."""
-    row = spark.range(1).select(
-        series(F.lit(_as_ts(start)).cast("timestamp_ntz"), F.lit(_as_ts(finish)).cast("timestamp_ntz"), interval_literal(step)).alias("p")
-    ).first()
-    return [p.date() for p in row["p"]]
+def step_points(start: dt.date, finish: dt.date, step: str) -> list[dt.date]:
+    """``start, start + step, ...`` up to ``finish`` by repeated addition."""
+    return [p.date() for p in cal.series(_as_ts(start), _as_ts(finish), step)]
 
 
-def add_step(spark: SparkSession, start: dt.date, step: str) -> dt.date:
+def add_step(start: dt.date, step: str) -> dt.date:
     """``start + step`` (months first, then days)."""
-    ts = F.lit(_as_ts(start)).cast("timestamp_ntz")
-    return spark.range(1).select(add_interval(ts, interval_literal(step)).alias("p")).first()["p"].date()
+    iv = cal.parse(step)
+    if iv is None:
+        raise ValueError(f"invalid interval {step!r}")
+    return cal.add(_as_ts(start), iv).date()
 
 
-def whole_steps(spark: SparkSession, start: dt.date, finish: dt.date, step: str) -> list[tuple[dt.date, dt.date]]:
+def whole_steps(start: dt.date, finish: dt.date, step: str) -> list[tuple[dt.date, dt.date]]:
     """Ranges ``[p, p + step)`` from ``start`` with ``p + step <= finish``."""
-    pts = step_points(spark, start, finish, step)
+    pts = step_points(start, finish, step)
     return list(zip(pts, pts[1:]))
 
 
-def window_cutoffs(spark: SparkSession, as_of, lower: str, upper: str) -> tuple[dt.datetime, dt.datetime]:
+def window_cutoffs(as_of, lower: str, upper: str) -> tuple[dt.datetime, dt.datetime]:
     """``(as_of - lower, as_of - upper)``."""
-    now = as_of_literal(as_of)
-    row = spark.range(1).select(
-        subtract_interval(now, interval_literal(lower)).alias("older"),
-        subtract_interval(now, interval_literal(upper)).alias("newer"),
-    ).first()
-    return row["older"], row["newer"]
+    return cal.cutoffs(_as_ts(as_of), lower, upper)
 
 
-def grid(spark: SparkSession, as_of, step: str, lower: str, upper: str) -> list[dt.datetime]:
+def grid(as_of, step: str, lower: str, upper: str) -> list[dt.datetime]:
     """Grid points ``1990-01-01 + k * step`` with ``as_of - lower < p <= as_of - upper``."""
-    now = as_of_literal(as_of)
-    older = subtract_interval(now, interval_literal(lower))
-    newer = subtract_interval(now, interval_literal(upper))
-    row = spark.range(1).select(grid_points(interval_literal(step), older, newer).alias("p")).first()
-    return list(row["p"])
+    return cal.grid(_as_ts(as_of), step, lower, upper)
 
 
 def in_window(p: Part, older: dt.datetime, newer: dt.datetime) -> bool:
@@ -95,7 +82,7 @@ def create_ranges(table: ManagedTable, start: dt.date, end: dt.date, step: str,
     None creates all.
     """
     existing = [p.range() for p in table.ranges()]
-    free = [c for c in whole_steps(table.spark, start, end, step) if not any(_overlaps(c, r) for r in existing)]
+    free = [c for c in whole_steps(start, end, step) if not any(_overlaps(c, r) for r in existing)]
     if limit:
         free = free[:limit]
     return _created(table, free)
@@ -103,7 +90,7 @@ def create_ranges(table: ManagedTable, start: dt.date, end: dt.date, step: str,
 
 def create_partitions(table: ManagedTable, as_of, step: str, lower: str, upper: str, limit: int | None = 0) -> dict[tuple, str]:
     """Create whole ranges across the policy window, from its first to its last grid point."""
-    points = grid(table.spark, as_of, step, lower, upper)
+    points = grid(as_of, step, lower, upper)
     if len(points) < 2:
         return {}
     return create_ranges(table, points[0].date(), points[-1].date(), step, limit)
@@ -115,7 +102,7 @@ def fill_gaps(table: ManagedTable, step: str) -> dict[tuple, str]:
     new = []
     for a, b in zip(ranges, ranges[1:]):
         if a.end < b.start:
-            new += whole_steps(table.spark, a.end, b.start, step)
+            new += whole_steps(a.end, b.start, step)
     return _created(table, new)
 
 
@@ -139,7 +126,7 @@ def align_partitions(table: ManagedTable, as_of, step: str, lower: str, upper: s
     2. Every hole between consecutive ranges of the table gets one-day ranges.
     3. Live ranges overlapping a bucket are cut at every grid point strictly inside them.
     """
-    points = [p.date() for p in grid(table.spark, as_of, step, lower, upper)]
+    points = [p.date() for p in grid(as_of, step, lower, upper)]
     buckets = list(zip(points, points[1:]))
     ranges = table.ranges()
     created = [b for b in buckets if not any(_overlaps(b, p.range()) for p in ranges)]
@@ -187,7 +174,7 @@ def _merge(table: ManagedTable, buckets: Sequence[tuple[tuple, list[Part]]], tie
 
 def merge_bucket(table: ManagedTable, start: dt.date, step: str, tier: str) -> dict[tuple, str]:
     """Replace every range inside ``[start, start + step)`` with that one range on ``tier``."""
-    lo, hi = start, add_step(table.spark, start, step)
+    lo, hi = start, add_step(start, step)
     ranges = table.ranges()
     if any(_overlaps(p.range(), (lo, hi)) and not (lo <= p.start and p.end <= hi) for p in ranges):
         raise LayoutError("a range straddles the bucket edge")
@@ -207,7 +194,7 @@ def merge_plan(table: ManagedTable, as_of, step: str, lower: str, upper: str, li
     member are skipped.  Members of fragmented buckets are sorted by start,
     the first ``limit`` taken, and each bucket with a taken member is chosen.
     """
-    points = [p.date() for p in grid(table.spark, as_of, step, lower, upper)]
+    points = [p.date() for p in grid(as_of, step, lower, upper)]
     ranges = table.ranges()
     fragmented = []
     for lo, hi in zip(points, points[1:]):
@@ -268,7 +255,7 @@ def move_partitions(
     """Move the oldest ``limit`` live ranges starting in the age window onto ``tier``, in one job."""
     if tier not in live_tiers:
         raise LayoutError(f"{tier!r} is not a live tablespace")
-    older, newer = window_cutoffs(table.spark, as_of, lower, upper)
+    older, newer = window_cutoffs(as_of, lower, upper)
     cands = [
         p for p in table.ranges()
         if not p.archived and p.tier != tier and p.tier in live_tiers and in_window(p, older, newer)
@@ -302,7 +289,7 @@ def _unload(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, str]:
 
 def unload_candidates(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1) -> list[Part]:
     """Oldest non-empty live ranges starting in the age window, up to ``limit``."""
-    older, newer = window_cutoffs(table.spark, as_of, lower, upper)
+    older, newer = window_cutoffs(as_of, lower, upper)
     counts = table.count_map()
     cands = [
         p for p in table.ranges()
@@ -334,7 +321,7 @@ def _drop(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, int]:
 
 def delete_partitions(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 5) -> dict[tuple, int]:
     """Retention: drop the oldest ``limit`` ranges (archived included) starting in the age window."""
-    older, newer = window_cutoffs(table.spark, as_of, lower, upper)
+    older, newer = window_cutoffs(as_of, lower, upper)
     cands = [p for p in table.ranges() if in_window(p, older, newer)]
     return _drop(table, sorted(cands, key=lambda p: p.start)[: (limit or 0)])
 

@@ -77,13 +77,17 @@ def build_openings(spark: SparkSession, folder: str, with_archive: bool = False)
 
 
 def seed_archives(table: ManagedTable, lines: DataFrame, layout: list[Part]) -> None:
-    """Put each archived range's well-formed archive lines into its archive folder."""
-    checked = codec.decode_lines(lines, table.data_schema, keep=["archive_path", "line"])
-    good = checked.filter(F.col("_reason").isNull()).select("archive_path", "line")
+    """Put each archived range's well-formed archive lines into its archive folder.
+
+    Lines are picked by their path first (a filter the scan can apply), so
+    each range decodes only its own lines.
+    """
     for p in layout:
         if p.archived:
             marker = f"/{table.partition_name(p)}_ext_s3/"
-            table.seed_archive(p, good.filter(F.col("archive_path").contains(marker)))
+            mine = lines.filter(F.col("archive_path").contains(marker)).select("line")
+            checked = codec.decode_lines(mine, table.data_schema, keep=["line"])
+            table.seed_archive(p, checked.filter(F.col("_reason").isNull()).select("line"))
 
 
 def date(text: str) -> dt.date:

@@ -282,7 +282,7 @@ def _unload(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, str]:
         n_live, n_back, same = table.archive_matches(p, folder)
         if not same:
             raise LayoutError(f"archive of {p.range()} does not match its live rows ({n_live} vs {n_back})")
-        table.attach_archive(p, folder)
+        table.attach_archive(p, folder, n_back)
         actions[(p.start, p.end, ARCHIVE_TIER)] = "archived"
     return actions
 

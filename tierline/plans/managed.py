@@ -148,6 +148,8 @@ class ManagedTable:
         self.writer_options = dict(writer_options or COLUMNAR_OPTIONS)
         self.written = WrittenPaths()
         self._locations: dict[tuple, str] = {}
+        # Rows of archives this object wrote and verified; archives never change.
+        self._archive_counts: dict[tuple, int] = {}
 
     # ----------------------------------------------------------------- setup
     def table_folder(self, tier: str) -> str:
@@ -242,10 +244,24 @@ class ManagedTable:
         return live.unionByName(arch)
 
     def counts(self) -> DataFrame:
-        """Rows per partition, live and archived (footer counts for live Parquet)."""
+        """Rows per partition, live and archived.
+
+        Live counts come from Parquet footers.  Archives this object wrote
+        were counted when verified; only other archives are decoded.
+        """
         live = self.live_rows().groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
-        arch = self.archive_rows().groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
-        return live.unionByName(arch)
+        archived = [p for p in self.layout() if p.archived]
+        known = [(p.start, p.end, p.tier, self._archive_counts[p.key()]) for p in archived if p.key() in self._archive_counts]
+        unknown = [p for p in archived if p.key() not in self._archive_counts]
+        out = live
+        if known:
+            out = out.unionByName(
+                self.spark.createDataFrame(known, "part_start date, part_end date, tier string, n_rows bigint")
+            )
+        if unknown:
+            decoded = self.archive_rows().filter(part_filter(unknown))
+            out = out.unionByName(decoded.groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("n_rows")))
+        return out
 
     def count_map(self) -> dict[tuple, int]:
         """Rows per partition key, collected (one small row per partition)."""
@@ -288,9 +304,13 @@ class ManagedTable:
         )
 
     # --------------------------------------------------------------- writing
-    def _write_live(self, rows: DataFrame, tier: str, job: str, rebalance: bool) -> str:
+    def _write_live(self, rows: DataFrame, tier: str, job: str, rebalance: bool, span: tuple | None) -> str:
         folder = f"{self.table_folder(tier)}/{job}"
         out = rows.filter(F.col("tier") == tier)
+        if span is not None:
+            # Rows bound for this tier lie in its ranges' span; said on the key,
+            # the filter reaches the source scan and skips row groups outside it.
+            out = out.filter((F.col(self.key) >= F.lit(span[0])) & (F.col(self.key) < F.lit(span[1])))
         if rebalance:
             out = out.hint("rebalance", *PART_COLS)
         self.written.add(folder)
@@ -314,7 +334,11 @@ class ManagedTable:
         """
         job = self.new_job()
         tiers = sorted({p.tier for p in targets})
-        folders = {t: self._write_live(rows, t, job, rebalance) for t in tiers}
+        folders = {}
+        for t in tiers:
+            mine = [p for p in targets if p.tier == t]
+            span = None if any(p.is_default for p in mine) else (min(p.start for p in mine), max(p.end for p in mine))
+            folders[t] = self._write_live(rows, t, job, rebalance, span)
         written = sum(self._written_count(f) for f in folders.values())
         if written != expected:
             for f in folders.values():
@@ -433,6 +457,7 @@ class ManagedTable:
         for p in archived:
             loc = self.archive_location(p)
             self.spark.sql(f"ALTER TABLE {self.archive_name} ADD IF NOT EXISTS {_spec_sql(p)} LOCATION '{loc}'")
+            self._archive_counts[p.key()] = 0
         return {"input": n_input, "quarantined": n_quarantined, "loaded": n_input - n_quarantined}
 
     # -------------------------------------------------------------- archives
@@ -468,9 +493,11 @@ class ManagedTable:
         )
         return n_live, n_back, same
 
-    def attach_archive(self, p: Part, folder: str) -> None:
+    def attach_archive(self, p: Part, folder: str, n_rows: int | None = None) -> None:
         """Make the archive the partition: register it archived, drop the live copy, remove its files."""
         archived = Part(p.start, p.end, ARCHIVE_TIER, True)
+        if n_rows is not None:
+            self._archive_counts[archived.key()] = n_rows
         self.spark.sql(f"ALTER TABLE {self.archive_name} ADD IF NOT EXISTS {_spec_sql(archived)} LOCATION '{folder}'")
         self.publish({}, [p])
 
@@ -480,6 +507,7 @@ class ManagedTable:
         self.written.add(folder)
         lines.select("line").write.mode("overwrite").option("compression", "gzip").text(folder)
         self.spark.sql(f"ALTER TABLE {self.archive_name} {_spec_sql(p)} SET LOCATION '{folder}'")
+        self._archive_counts[p.key()] = self.spark.read.text(folder).count()
 
     # -------------------------------------------------------------- dropping
     def drop(self, parts: Sequence[Part]) -> None:
@@ -493,6 +521,7 @@ class ManagedTable:
                 f"ALTER TABLE {self.archive_name} DROP IF EXISTS " + ", ".join(_spec_sql(p) for p in arch)
             )
             for p in arch:
+                self._archive_counts.pop(p.key(), None)
                 remove_written(self.spark, self.written, self.archive_location(p))
 
     # ----------------------------------------------------------- maintenance
@@ -518,6 +547,8 @@ class ManagedTable:
             self.spark.sql(f"ALTER TABLE {self.archive_name} DROP IF EXISTS " + ", ".join(_spec_sql(p) for p in arch))
         for p in live:
             self._locations.pop(p.key(), None)
+        for p in arch:
+            self._archive_counts.pop(p.key(), None)
         for loc in locations:
             if loc:
                 remove_written(self.spark, self.written, loc)

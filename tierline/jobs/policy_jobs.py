@@ -149,3 +149,11 @@ def bucket_members_json_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket members as a JSON array."""
     t = Tables(spark, folder)
     return grid.bucket_members_json(t.policy_docs, t.partition_catalog, RUN_TIME)
+
+
+def lifecycle_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run over every managed table: the actions one policy run would take, nothing changed."""
+    from tierline.plans.dry_run import lifecycle_plan
+
+    t = Tables(spark, folder)
+    return lifecycle_plan(t.policy_docs, t.partition_catalog, t.storage_files, t.managed_tables, t.tablespaces, RUN_TIME)

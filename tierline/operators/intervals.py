@@ -54,16 +54,23 @@ def overlap_pairs(
     sides must not clash apart from the key columns, which are taken from the
     left.  Rows with a NULL bound never match.
     """
-    lb = _binned(left.filter(F.col(left_range[0]).isNotNull() & F.col(left_range[1]).isNotNull()), *left_range, "_l")
-    rb = _binned(right.filter(F.col(right_range[0]).isNotNull() & F.col(right_range[1]).isNotNull()), *right_range, "_r")
-    cond = [lb[lk] == rb[rk] for lk, rk in keys] + [lb[_BIN] == rb[_BIN]]
+    lb = _binned(left.filter(F.col(left_range[0]).isNotNull() & F.col(left_range[1]).isNotNull()), *left_range, "_l").alias("_l")
+    rb = _binned(right.filter(F.col(right_range[0]).isNotNull() & F.col(right_range[1]).isNotNull()), *right_range, "_r").alias("_r")
+
+    def lc(name: str) -> Column:
+        return F.col(f"_l.`{name}`")
+
+    def rc(name: str) -> Column:
+        return F.col(f"_r.`{name}`")
+
+    cond = [lc(lk) == rc(rk) for lk, rk in keys] + [lc(_BIN) == rc(_BIN)]
     joined = lb.join(rb, cond, "inner").filter(
-        ranges_overlap(lb[left_range[0]], lb[left_range[1]], rb[right_range[0]], rb[right_range[1]])
-        & (lb[_BIN] == F.greatest(lb["_l_lo_bin"], rb["_r_lo_bin"]))
+        ranges_overlap(lc(left_range[0]), lc(left_range[1]), rc(right_range[0]), rc(right_range[1]))
+        & (lc(_BIN) == F.greatest(lc("_l_lo_bin"), rc("_r_lo_bin")))
     )
-    right_keys = {rk for lk, rk in keys if rk != lk}
-    keep = [lb[c] for c in left.columns] + [
-        rb[c] for c in right.columns if c not in right_keys and c not in {lk for lk, _ in keys}
+    right_keys = {rk for _, rk in keys}
+    keep = [lc(c).alias(c) for c in left.columns] + [
+        rc(c).alias(c) for c in right.columns if c not in right_keys and c not in {lk for lk, _ in keys}
     ]
     return joined.select(*keep)
 

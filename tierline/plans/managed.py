@@ -452,7 +452,10 @@ class ManagedTable:
                 n_quarantined = self._written_count(folder)
             else:
                 n_quarantined = quarantined.count()
-        staged = self.stage(live, live_ranges + [default], n_input - n_quarantined)
+        # A load spreads every range over every input task; rebalancing on the
+        # partition columns writes few, evenly sized files per range and splits
+        # a skewed range across tasks.
+        staged = self.stage(live, live_ranges + [default], n_input - n_quarantined, rebalance=True)
         self.publish(staged, [])
         for p in archived:
             loc = self.archive_location(p)

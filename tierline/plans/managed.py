@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.names import ARCHIVE_SUFFIX, ARCHIVE_TIER, HOT_TIER
+from tierline.operators.compare import multiset_counts
 from tierline.operators.intervals import assign_ranges
 from tierline.plans.storage import WrittenPaths, list_files, remove_written
 from tierline.sources import archive as codec
@@ -481,20 +482,18 @@ class ManagedTable:
         return folder, self.spark.read.text(folder).count()
 
     def archive_matches(self, p: Part, folder: str) -> tuple[int, int, bool]:
-        """Compare a partition's live rows with its archive read back: (live, archived, same)."""
-        live = self.live_rows().filter(part_filter([p])).drop(*PART_COLS)
+        """Compare a partition's live rows with its archive read back: (live, archived, same).
+
+        One aggregation over both sides; a line that does not decode counts as
+        a difference.
+        """
+        live = self.live_rows().filter(part_filter([p])).drop(*PART_COLS).withColumn("_reason", F.lit(None).cast("string"))
         lines = self.spark.read.text(folder).withColumnRenamed("value", "line")
         back = codec.decode_lines(lines, self.data_schema)
-        bad = back.filter(F.col("_reason").isNotNull()).count()
-        back = back.filter(F.col("_reason").isNull()).drop("_reason")
-        n_live, n_back = live.count(), back.count()
-        same = (
-            bad == 0
-            and n_live == n_back
-            and live.exceptAll(back).isEmpty()
-            and back.exceptAll(live).isEmpty()
-        )
-        return n_live, n_back, same
+        stats = multiset_counts(live, back).first()
+        n_live, n_lines = stats["n_before"], stats["n_after"]
+        same = stats["n_missing"] == 0 and stats["n_extra"] == 0
+        return n_live, n_lines, same
 
     def attach_archive(self, p: Part, folder: str, n_rows: int | None = None) -> None:
         """Make the archive the partition: register it archived, drop the live copy, remove its files."""

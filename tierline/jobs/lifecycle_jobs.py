@@ -219,7 +219,7 @@ def default_partition_profile_job(spark: SparkSession, folder: str) -> DataFrame
     return default_profile(table)
 
 
-# Reference SQL (DuckDB) for the initial load: each openings row routed to the
+# DuckDB SQL stating the initial load: each openings row routed to the
 # catalog range covering its key; archived ranges are left out, uncovered and
 # NULL keys land in the default partition.  Ranges whose bounds cannot be read
 # are not ranges.

@@ -17,7 +17,7 @@ job folder per tier, check the written row count against the rows read,
 register the new partitions (``ADD PARTITION`` / ``SET LOCATION``), drop the
 replaced ones, and only then remove the replaced files.  A stop at any point
 loses no row; a stop between registering and dropping leaves overlapping
-ranges or unregistered files, which :meth:`ManagedTable.repair` detects and
+ranges or unregistered files, which :func:`tierline.plans.policy_run.repair` detects and
 undoes.  Only partition bounds and counts ever reach the Spark driver.
 """
 

@@ -245,3 +245,35 @@ FROM live l LEFT JOIN routed r
   ON l.part_start IS NOT DISTINCT FROM r.part_start AND l.part_end IS NOT DISTINCT FROM r.part_end AND l.tier = r.tier
 GROUP BY l.part_start, l.part_end, l.tier
 """
+
+# Openings rows routed to the readable catalog ranges of retail.openings (shared by the statements below).
+_ROUTED_SQL = """
+layout AS (
+  SELECT * FROM (
+    SELECT try_cast(regexp_extract(partitionrangestart, '^''([^'']*)''::', 1) AS DATE) AS part_start,
+           try_cast(regexp_extract(partitionrangeend, '^''([^'']*)''::', 1) AS DATE) AS part_end,
+           CASE WHEN partitionname LIKE '%\\_ext\\_s3' ESCAPE '\\' THEN 's3' ELSE partitiontablespace END AS tier
+    FROM partition_catalog
+    WHERE schemaname = 'retail' AND tablename = 'openings' AND NOT coalesce(partitionisdefault, false)
+  ) WHERE part_start IS NOT NULL AND part_end IS NOT NULL
+),
+routed AS (
+  SELECT o.*, l.part_start, l.part_end, coalesce(l.tier, 'pg_default') AS tier
+  FROM openings o LEFT JOIN layout l ON o.opened_date >= l.part_start AND o.opened_date < l.part_end
+),
+live AS (SELECT * FROM routed WHERE tier <> 's3')
+"""
+
+# DuckDB SQL stating the partitions that hold a row after the load.
+NON_EMPTY_PARTITIONS_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT DISTINCT part_start, part_end FROM live
+"""
+
+# DuckDB SQL stating the one-month summary of the loaded table.
+PRUNED_MONTH_SCAN_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT count(*) AS n_rows, CAST(sum(amt) AS DECIMAL(20,2)) AS amt_sum, count(DISTINCT barcode) AS n_barcodes,
+       max(created_dttm) AS max_created
+FROM live WHERE opened_date >= DATE '2024-05-01' AND opened_date < DATE '2024-06-01'
+"""

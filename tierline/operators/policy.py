@@ -83,7 +83,13 @@ def resolve_windows(ops: Column, now: Column) -> Column:
 
 
 def document_windows(docs: DataFrame, as_of) -> DataFrame:
-    """Passing documents with ``wins``: their operations with resolved windows."""
+    """Passing documents with ``wins``: their operations with resolved windows.
+
+    Documents that already carry ``wins`` are returned as they are, so a job
+    can resolve once (and checkpoint) and hand the result to every operator.
+    """
+    if "wins" in docs.columns:
+        return docs
     now = as_of_literal(as_of)
     return with_bound_column(parse_documents(docs).filter("passes"), "wins", resolve_windows(F.col("ops"), now))
 

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tierline.operators.audits import partition_inventory, target_audit
 from tierline.operators.grid import bucket_status, create_candidates, interval_anti_join
-from tierline.operators.policy import CREATE, DELETE, MERGE, MOVE, UNLOAD, _windows, policy_audit
+from tierline.operators.policy import DELETE, MERGE, MOVE, UNLOAD, _windows, document_windows, policy_audit
+from tierline.session import shared_folder
 from tierline.sources.catalog import typed_catalog
 from tierline.sources.policies import DEFAULT_LIMITS
 
@@ -69,6 +70,10 @@ def lifecycle_plan(
 
     out = null_cols(rejected, "rejected")
 
+    # Resolve every passing document's windows once; the operators below reuse them.
+    shared_folder(docs.sparkSession)
+    ok_docs = document_windows(ok_docs, as_of).checkpoint()
+
     # Creates: free whole steps, the oldest `limit` when a positive limit is set.
     cands = create_candidates(ok_docs, as_of)
     free = interval_anti_join(ok_docs, catalog, as_of).join(

@@ -445,7 +445,9 @@ class ManagedTable:
         n_input = rows.count()
         n_quarantined = 0
         if archived:
-            quarantined = routed.filter(dest).select(*data_cols, "new_start", "new_end")
+            lo, hi = min(p.start for p in archived), max(p.end for p in archived)
+            in_span = (F.col(self.key) >= F.lit(lo)) & (F.col(self.key) < F.lit(hi))
+            quarantined = routed.filter(dest & in_span).select(*data_cols, "new_start", "new_end")
             if quarantine_root:
                 folder = f"{quarantine_root.rstrip('/')}/{self.new_job()}"
                 self.written.add(folder)

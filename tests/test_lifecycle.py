@@ -123,3 +123,19 @@ def test_repair_undoes_half_published_merge(spark, days):
     assert layout(t) == [(s, e, "pg_default") for s, e in months]
     assert same_rows(t, days)
     assert t.stray_files().count() == 0
+
+
+def test_repair_undoes_half_published_create(spark, days):
+    from tierline.plans.managed import Plan
+
+    t = make(spark, days, [(D(2022, 3, 1), D(2022, 4, 1))])
+    plan = Plan(targets=[Part(D(2022, 1, 1), D(2022, 2, 1), "pg_default")], sources=[], keep_default=True)
+    staged, _ = t.stage_plan(plan)
+    t.register(staged)
+    assert not same_rows(t, days)
+    assert policy_run.repair(t)["unregistered"] == 1
+    assert layout(t) == [(D(2022, 3, 1), D(2022, 4, 1), "pg_default")]
+    assert same_rows(t, days)
+    assert t.stray_files().count() == 0
+    lifecycle.create_ranges(t, D(2022, 1, 1), D(2022, 2, 1), "1 month")
+    assert same_rows(t, days) and counts(t)[(D(2022, 1, 1), D(2022, 2, 1))] == 31

@@ -141,15 +141,3 @@ def whole_steps(points: Column) -> Column:
         ),
         lambda r: r["hi"].isNotNull(),
     )
-
-
-def numbered_ranges(points: Column) -> Column:
-    """Array of points to ``struct<num, lower_bound, upper_bound>``; the last has no upper."""
-    return F.transform(
-        points,
-        lambda p, i: F.struct(
-            (i + 1).cast("bigint").alias("num"),
-            p.alias("lower_bound"),
-            F.try_element_at(points, i + 2).alias("upper_bound"),
-        ),
-    )

@@ -557,10 +557,6 @@ class ManagedTable:
             if loc:
                 remove_written(self.spark, self.written, loc)
 
-    def registered_locations(self) -> dict[tuple, str]:
-        """Folder of every partition registered through this object."""
-        return dict(self._locations)
-
     def stray_files(self) -> DataFrame:
         """Files under the table's folders that no registered partition holds."""
         registered = list(self._locations.values()) + [self.archive_location(p) for p in self.layout() if p.archived]

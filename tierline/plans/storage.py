@@ -8,7 +8,6 @@ ever removed, that is, folders this process wrote itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class WrittenPaths:

@@ -94,3 +94,25 @@ def test_run_order_is_stable(spark):
     df = docs(spark, [(40, "s", "o", json.dumps(ops), "f", AS_OF)])
     got = {r.op_id: r.run_pos for r in policy.operation_order(df).collect() if r.doc_id == 40}
     assert got == {2: 1, 4: 2, 3: 3, 1: 4}
+
+
+def test_cutoffs_defaults_and_limits(spark):
+    # Made-up operations: a quoted limit, a signed limit, a non-integer limit and missing defaults.
+    ops = [
+        op("create_partitions", "5 year 1 month", "-1 month - 3 day", "1 month", limit_operations="3"),
+        op("merge_partitions", "2 year", "1 year", "3 month", table_space="warm"),
+        op("unload_to_s3_partitions", "10 year", "7 year", s3_bucket="other-bucket"),
+        op("move_partitions", "3 year", "1 year", table_space="warm", limit_operations="+2"),
+        op("delete_partitions", "20 year", "12 year", limit_operations="2.5"),
+    ]
+    df = docs(spark, [(50, "s", "f", json.dumps(ops), "f", AS_OF)])
+    d = dt.datetime
+    cut = {r.op_id: (r.older_ts, r.newer_ts) for r in policy.date_functions(df, AS_OF).collect() if r.doc_id == 50}
+    assert cut[1] == (d(2017, 10, 4, 12), d(2022, 12, 7, 12))
+    assert cut[3] == (d(2012, 11, 4, 12), d(2015, 11, 4, 12))
+    eff = {r.op_id: (r.eff_limit, r.eff_exclusive, r.eff_server, r.eff_bucket)
+           for r in policy.conditional_functions(docs(spark, [(51, "s", "g", json.dumps(ops[:4]), "f", AS_OF)])).collect()
+           if r.doc_id == 51}
+    assert eff == {1: (3, False, None, None), 2: (5, False, None, None), 3: (1, False, "s3srv", "other-bucket"), 4: (2, False, None, None)}
+    limits = {r.op_id: (r.limit_int, r.limited) for r in policy.numeric_functions(df).collect() if r.doc_id == 50}
+    assert limits == {1: (3, True), 2: (None, None), 3: (None, None), 4: (2, True), 5: (None, None)}

@@ -8,7 +8,8 @@ can be found on the bytes of a whole Arrow column at once.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text handled at once by the vectorised operators; a longer text is handled alone.
 SLICE_BYTES = 2_000_000
 
+#: Results that a Memo keeps before it starts afresh.
+REMEMBERED = 500_000
+
+
+class Memo(dict):
+    """Remembers a function's results, up to a number of them; the rest is worked out again."""
+
+    def __init__(self, function: Callable) -> None:
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[key] = result = self.function(key)
+        return result
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; null counts as empty.
@@ -73,3 +91,40 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends[last] = inside[last]
     starts = np.flatnonzero(starts)
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
+
+
+#: Odd base of the polynomial hashes; its inverse modulo 2^64 undoes a shift.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+POWERS_BLOCK = 1 << 20
+
+
+@cache
+def powers(base: int) -> np.ndarray:
+    """The first powers of a base modulo 2^64."""
+    factors = np.full(POWERS_BLOCK, base, np.uint64)
+    factors[0] = 1
+    return factors.cumprod(dtype=np.uint64)
+
+
+def power(base: int, exponents: np.ndarray) -> np.ndarray:
+    """base ** exponents modulo 2^64."""
+    low = powers(base)[exponents % POWERS_BLOCK]
+    if not len(exponents) or exponents.max() < POWERS_BLOCK:
+        return low
+    return low * powers(pow(base, POWERS_BLOCK, 1 << 64))[exponents // POWERS_BLOCK]
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread each value's bits over the whole 64."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
+def polynomial_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hashes of many stretches of one sequence, from its running polynomial sum."""
+    symbols = mixed(symbols.astype(np.uint64) + np.uint64(1))
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * power(BASE, np.arange(len(symbols))), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * power(INVERSE, starts) + (ends - starts).astype(np.uint64))

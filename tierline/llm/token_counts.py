@@ -20,7 +20,6 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
@@ -29,11 +28,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.text import REMEMBERED, Memo
+
 #: Bytes of text whose words are split at once.
 CHUNK = 1 << 16
-#: States and words that a task remembers before it starts afresh; results don't depend on it.
+#: States that a task remembers before it starts afresh; results don't depend on it.
 REMEMBERED_STATES = 200_000
-REMEMBERED_WORDS = 500_000
 BYTES = [bytes([b]) for b in range(256)]
 SPACES = b" \t\n\r\x0b\x0c"
 
@@ -74,20 +74,6 @@ class ChunkMap(NamedTuple):
     tail: bytes
 
 
-class Memo(dict):
-    """Remembers a function's results, up to a number of them."""
-
-    def __init__(self, function: Callable[[bytes], int]) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[key] = result = self.function(key)
-        return result
-
-
 class PairTransducer:
     """Counts the tokens of lower-case byte pair vocabularies with word ends.
 
@@ -140,7 +126,7 @@ class PairTransducer:
         """Whether a text that ends in token ``before`` goes on with ``token``."""
         key = before, token
         if key not in self.joined:
-            if len(self.joined) >= REMEMBERED_WORDS:
+            if len(self.joined) >= REMEMBERED:
                 self.joined.clear()
             parts = [t for t in key if t is not None]
             text = b"".join(parts)

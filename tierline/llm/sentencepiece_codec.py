@@ -159,6 +159,13 @@ def vocabulary_of(model: bytes) -> Vocabulary:
     return read_vocabulary(model)
 
 
+@cache
+def rare_units_of(model: bytes) -> Memo:
+    """Encoded units outside the dictionary, remembered over the batches of a worker process."""
+    vocabulary = vocabulary_of(model)
+    return Memo(lambda unit: encode_unit(vocabulary, unit))
+
+
 def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """Add ``piece_ids``, the vocabulary ids of each whole text.
 
@@ -176,8 +183,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         content, common = shared.value
-        own = vocabulary_of(content)
-        rare = Memo(lambda unit: encode_unit(own, unit))
+        rare = rare_units_of(content)
         packed = []
         for text in texts:
             marked = SPACE + text.as_py().replace(" ", SPACE) if text.is_valid and len(text.as_py()) else ""

@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import cache
 
@@ -32,13 +33,16 @@ UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 DICTIONARY_SHARE = 1e-5
 #: Longest unit of the dictionary: its cuts are the bits of a long.
 DICTIONARY_CHARS = 60
+#: Longest unit whose merges are found by searching all neighbours.
+SHORT_UNIT = 200
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces of a byte-fallback merge vocabulary: (id, score) by piece, and the id of each byte."""
+    """A byte-fallback merge vocabulary: id and rank of each piece, lower ranks merging first, and the first byte's id."""
 
-    pieces: dict[str, tuple[int, float]]
+    pieces: dict[str, int]
+    ranks: dict[str, float]
     first_byte: int
     size: int
 
@@ -52,27 +56,40 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     ids = range(processor.get_piece_size())
     special = {i for i in ids if processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)}
-    pieces = {processor.id_to_piece(i): (i, processor.get_score(i)) for i in ids if i not in special}
-    return Vocabulary(pieces, processor.piece_to_id("<0x00>"), len(ids))
+    pieces = {processor.id_to_piece(i): i for i in ids if i not in special}
+    ranks = {piece: -processor.get_score(i) for piece, i in pieces.items()}
+    return Vocabulary(pieces, ranks, processor.piece_to_id("<0x00>"), len(ids))
 
 
 def spelled(vocabulary: Vocabulary, piece: str) -> list[int]:
     """Ids of a piece, or of the bytes of a character that the vocabulary lacks."""
     if piece in vocabulary.pieces:
-        return [vocabulary.pieces[piece][0]]
+        return [vocabulary.pieces[piece]]
     return [vocabulary.first_byte + b for b in piece.encode()]
 
 
-def encode_unit(vocabulary: Vocabulary, unit: str) -> bytes:
-    """Ids of one unit as packed 32-bit integers: the best-ranked neighbours merge first, the leftmost of equals."""
-    parts: list[str] = list(unit)
+def merge_short(ranks: dict[str, float], parts: list[str]) -> list[str]:
+    """Merge the best-ranked neighbours, the leftmost of equals, until none are a piece."""
+    never = float("inf")
+    pairs = [ranks.get(a + b, never) for a, b in zip(parts, parts[1:])]
+    while pairs and (best := min(pairs)) < never:
+        i = pairs.index(best)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        for left in range(max(0, i - 1), min(i + 1, len(pairs))):
+            pairs[left] = ranks.get(parts[left] + parts[left + 1], never)
+    return parts
+
+
+def merge_long(ranks: dict[str, float], parts: list[str]) -> list[str]:
+    """The same merges for a unit of any length, with a queue instead of searches."""
     after = [*range(1, len(parts)), -1]
     before = list(range(-1, len(parts) - 1))
     queue: list[tuple[float, int, str]] = []
 
     def offer(left: int) -> None:
-        if left >= 0 and after[left] >= 0 and (merged := parts[left] + parts[after[left]]) in vocabulary.pieces:
-            heapq.heappush(queue, (-vocabulary.pieces[merged][1], left, merged))
+        if left >= 0 and after[left] >= 0 and (merged := parts[left] + parts[after[left]]) in ranks:
+            heapq.heappush(queue, (ranks[merged], left, merged))
 
     for i in range(len(parts)):
         offer(i)
@@ -87,7 +104,18 @@ def encode_unit(vocabulary: Vocabulary, unit: str) -> bytes:
             before[after[left]] = left
         offer(before[left])
         offer(left)
-    return np.array([i for part in parts if part for i in spelled(vocabulary, part)], "<i4").tobytes()
+    return [part for part in parts if part]
+
+
+def encode_unit(vocabulary: Vocabulary, unit: str) -> bytes:
+    """Ids of one unit as packed 32-bit integers."""
+    merge = merge_short if len(unit) <= SHORT_UNIT else merge_long
+    return packed(vocabulary, merge(vocabulary.ranks, list(unit)))
+
+
+def packed(vocabulary: Vocabulary, pieces: list[str]) -> bytes:
+    """Ids of pieces as packed 32-bit integers."""
+    return array("i", [i for piece in pieces for i in spelled(vocabulary, piece)]).tobytes()
 
 
 def units_of(text: Column) -> Column:
@@ -108,11 +136,11 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Substrings up to the longest piece meet the piece table in a join.  The
     fold starts with a cut around each character and takes out one cut at a
-    time: that inside the best-scored match with cuts at both ends and one
+    time: that inside the best-ranked match with cuts at both ends and one
     between.
     """
     spark = units.sparkSession
-    table = spark.createDataFrame([(p, s) for p, (_, s) in vocabulary.pieces.items()], "piece string, score double")
+    table = spark.createDataFrame(list(vocabulary.ranks.items()), "piece string, rank double")
     size = F.length("unit")
     spans = (
         units.where(size <= DICTIONARY_CHARS)
@@ -121,7 +149,7 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("n")))
     )
     # The piece table has the size of the vocabulary, whatever the corpus.
-    edges = spans.join(F.broadcast(table), "piece", "left").where("score IS NOT NULL OR n = 1")
+    edges = spans.join(F.broadcast(table), "piece", "left").where("rank IS NOT NULL OR n = 1")
 
     def bit(position: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), position)
@@ -138,7 +166,7 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         )
         return F.coalesce(F.get(merged, F.lit(0)), cuts)
 
-    edge = F.struct((-F.col("score")).alias("rank"), "start", (F.col("start") + F.col("n")).alias("end"))
+    edge = F.struct("rank", "start", (F.col("start") + F.col("n")).alias("end"))
     lattice = edges.groupBy("unit").agg(F.array_sort(F.collect_list(F.when(F.col("n") > 1, edge))).alias("edges"))
     all_cuts = bit(size + 1) - 1
     steps = F.sequence(F.lit(1), size)
@@ -174,22 +202,19 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     """
     vocabulary = read_vocabulary(model)
     known = encode_units(frequent_units(docs, text_col), vocabulary).collect()
-    dictionary = {
-        row["unit"]: np.array([i for p in row["pieces"] for i in spelled(vocabulary, p)], "<i4").tobytes()
-        for row in known
-    }
+    dictionary = {row["unit"]: packed(vocabulary, row["pieces"]) for row in known}
     shared = docs.sparkSession.sparkContext.broadcast((model, dictionary))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         content, common = shared.value
         rare = rare_units_of(content)
-        packed = []
+        encoded = []
         for text in texts:
             marked = SPACE + text.as_py().replace(" ", SPACE) if text.is_valid and len(text.as_py()) else ""
-            packed.append(b"".join([common.get(unit) or rare[unit] for unit in UNIT.findall(marked)]))
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            encoded.append(b"".join([common.get(unit) or rare[unit] for unit in UNIT.findall(marked)]))
+        offsets = np.cumsum([0, *(len(p) // 4 for p in encoded)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
     return docs.withColumn("piece_ids", encode(text_col))
 
@@ -202,7 +227,7 @@ def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids")
     def decode(ids: pa.Array) -> pa.Array:
         vocabulary = vocabulary_of(shared.value)
         spelling = [b""] * vocabulary.size
-        for piece, (i, _) in vocabulary.pieces.items():
+        for piece, i in vocabulary.pieces.items():
             spelling[i] = piece.replace(SPACE, " ").encode()
         spelling[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
         lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in ids)

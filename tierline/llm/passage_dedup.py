@@ -134,7 +134,10 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
 
     keyed = docs.mapInArrow(read_keys, "key long, doc_id long, start long, size long")
     place = F.struct("doc_id", "start")
-    first = keyed.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Kept apart from the join, which can then split the rows of a very common passage.
+    first = checkpointed(
+        keyed.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    )
     return keyed.join(first, "key").where(place != F.col("first")).select("doc_id", "start", "size")
 
 

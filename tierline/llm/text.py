@@ -21,7 +21,7 @@ from tierline.session import shared_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text handled at once by the vectorised operators; a longer text is handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Results that a Memo keeps before it starts afresh.
 REMEMBERED = 500_000
@@ -96,23 +96,23 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 #: Odd base of the polynomial hashes; its inverse modulo 2^64 undoes a shift.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-POWERS_BLOCK = 1 << 20
+POWERS_BITS = 20
 
 
 @cache
 def powers(base: int) -> np.ndarray:
     """The first powers of a base modulo 2^64."""
-    factors = np.full(POWERS_BLOCK, base, np.uint64)
+    factors = np.full(1 << POWERS_BITS, base, np.uint64)
     factors[0] = 1
     return factors.cumprod(dtype=np.uint64)
 
 
 def power(base: int, exponents: np.ndarray) -> np.ndarray:
     """base ** exponents modulo 2^64."""
-    low = powers(base)[exponents % POWERS_BLOCK]
-    if not len(exponents) or exponents.max() < POWERS_BLOCK:
-        return low
-    return low * powers(pow(base, POWERS_BLOCK, 1 << 64))[exponents // POWERS_BLOCK]
+    if not len(exponents) or exponents.max() < 1 << POWERS_BITS:
+        return powers(base)[exponents]
+    low = powers(base)[exponents & (1 << POWERS_BITS) - 1]
+    return low * powers(pow(base, 1 << POWERS_BITS, 1 << 64))[exponents >> POWERS_BITS]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -122,9 +122,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+MIXED_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
 def polynomial_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp hashes of many stretches of one sequence, from its running polynomial sum."""
-    symbols = mixed(symbols.astype(np.uint64) + np.uint64(1))
+    if symbols.dtype == np.uint8:
+        symbols = MIXED_BYTES[symbols]
+    else:
+        symbols = mixed(symbols.astype(np.uint64) + np.uint64(1))
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(symbols * power(BASE, np.arange(len(symbols))), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * power(INVERSE, starts) + (ends - starts).astype(np.uint64))

@@ -30,7 +30,7 @@ from tierline.llm.text import Memo
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Share of a corpus, in bytes, from which a unit enters the dictionary; there are at most 1 / share of them.
-DICTIONARY_SHARE = 1e-5
+DICTIONARY_SHARE = 1e-4
 #: Longest unit of the dictionary: its cuts are the bits of a long.
 DICTIONARY_CHARS = 60
 #: Longest unit whose merges are found by searching all neighbours.

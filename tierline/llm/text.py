@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1_000_000
 
 #: Results that a Memo keeps before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 class Memo(dict):

@@ -139,3 +139,23 @@ def test_repair_undoes_half_published_create(spark, days):
     assert t.stray_files().count() == 0
     lifecycle.create_ranges(t, D(2022, 1, 1), D(2022, 2, 1), "1 month")
     assert same_rows(t, days) and counts(t)[(D(2022, 1, 1), D(2022, 2, 1))] == 31
+
+
+def test_repair_keeps_a_finished_move(spark, days):
+    from tierline.plans.managed import Plan
+
+    t = make(spark, days, [(D(2022, 1, 1), D(2022, 2, 1))])
+    lifecycle.move_partition(t, D(2022, 1, 1), "warm", ["pg_default", "warm"])
+    plan = Plan(targets=[Part(D(2022, 3, 1), D(2022, 4, 1), "pg_default")], sources=[], keep_default=True)
+    staged, _ = t.stage_plan(plan)
+    t.register(staged)
+    assert policy_run.repair(t)["unregistered"] == 1
+    assert layout(t) == [(D(2022, 1, 1), D(2022, 2, 1), "warm")]
+    assert same_rows(t, days)
+
+
+def test_negative_limits_change_nothing(spark, days):
+    t = make(spark, days, [(D(2021, 1, 1), D(2021, 2, 1)), (D(2021, 2, 1), D(2021, 3, 1))])
+    with pytest.raises(ValueError):
+        lifecycle.delete_partitions(t, AS_OF, "3 year", "1 year", -1)
+    assert len(layout(t)) == 2 and same_rows(t, days)

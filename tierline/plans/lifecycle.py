@@ -76,6 +76,13 @@ def _created(table: ManagedTable, ranges: Sequence[tuple[dt.date, dt.date]]) ->
 
 
 # ------------------------------------------------------------------ creating
+def _most(limit: int | None) -> int:
+    """How many items a limit lets through; a negative one would drop from the wrong end."""
+    if limit is not None and limit < 0:
+        raise ValueError(f"a limit can't be negative: {limit}")
+    return limit or 0
+
+
 def create_ranges(table: ManagedTable, start: dt.date, end: dt.date, step: str, limit: int | None = 0) -> dict[tuple, str]:
     """Carve whole ``step`` ranges between ``start`` and ``end`` out of the default partition.
 
@@ -85,7 +92,7 @@ def create_ranges(table: ManagedTable, start: dt.date, end: dt.date, step: str,
     """
     existing = [p.range() for p in table.ranges()]
     free = [c for c in whole_steps(start, end, step) if not any(_overlaps(c, r) for r in existing)]
-    if limit:
+    if limit and limit > 0:
         free = free[:limit]
     return _created(table, free)
 
@@ -206,7 +213,7 @@ def merge_plan(table: ManagedTable, as_of, step: str, lower: str, upper: str, li
         if min(p.start for p in members) == lo and max(p.end for p in members) == hi:
             fragmented.append(((lo, hi), members))
     taken = sorted((m.start, bucket) for bucket, members in fragmented for m in members)
-    chosen = {bucket for _, bucket in taken[: (limit or 0)]}
+    chosen = {bucket for _, bucket in taken[: _most(limit)]}
     return [(b, m) for b, m in fragmented if b in chosen]
 
 
@@ -262,7 +269,7 @@ def move_partitions(
         p for p in table.ranges()
         if not p.archived and p.tier != tier and p.tier in live_tiers and in_window(p, older, newer)
     ]
-    return _move(table, sorted(cands, key=lambda p: p.start)[: (limit or 0)], tier)
+    return _move(table, sorted(cands, key=lambda p: p.start)[: _most(limit)], tier)
 
 
 # ----------------------------------------------------------------- archiving
@@ -297,7 +304,7 @@ def unload_candidates(table: ManagedTable, as_of, lower: str, upper: str, limit:
         p for p in table.ranges()
         if not p.archived and counts.get(p.key(), 0) > 0 and in_window(p, older, newer)
     ]
-    return sorted(cands, key=lambda p: p.start)[: (limit or 0)]
+    return sorted(cands, key=lambda p: p.start)[: _most(limit)]
 
 
 def unload_partitions(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1) -> dict[tuple, str]:
@@ -325,7 +332,7 @@ def delete_partitions(table: ManagedTable, as_of, lower: str, upper: str, limit:
     """Retention: drop the oldest ``limit`` ranges (archived included) starting in the age window."""
     older, newer = window_cutoffs(as_of, lower, upper)
     cands = [p for p in table.ranges() if in_window(p, older, newer)]
-    return _drop(table, sorted(cands, key=lambda p: p.start)[: (limit or 0)])
+    return _drop(table, sorted(cands, key=lambda p: p.start)[: _most(limit)])
 
 
 # ----------------------------------------------------------------- replacing

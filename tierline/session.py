@@ -36,14 +36,18 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in local tests, a fresh local
-    folder is created and registered as the checkpoint directory.
+    directory).  When neither is set, a folder in the session's warehouse, which
+    all executors share, becomes the checkpoint directory; a local session gets
+    a fresh temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="tierline-")
+        if spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local":
+            folder = tempfile.mkdtemp(prefix="tierline-")
+        else:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/tierline-checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -12,12 +12,12 @@ from tokenizers import Tokenizer
 from tierline.llm.language_id import document_languages, fit_language_model, predict_language
 from tierline.llm.personal_data import find_personal_data, find_spans, luhn
 from tierline.llm.sentencepiece_codec import (
+    Merges,
     decode_documents,
     encode_documents,
-    encode_unit,
     encode_units,
     merge_long,
-    merge_short,
+    packed,
     read_model,
     read_vocabulary,
     spelled,
@@ -92,13 +92,14 @@ def test_pieces_equal_the_library_and_decode(spark):
     for row in docs.collect():
         assert row.piece_ids == library.encode(row.text or "") and row.decoded == (row.text or "")
     units = sorted({"▁" + u for u in noise("thenigar", 300, 12)})
-    for unit in units:
-        assert merge_short(vocabulary.ranks, list(unit)) == merge_long(vocabulary.ranks, list(unit))
+    encoded = dict(zip(units, Merges(vocabulary).encode(units)))
+    for unit, ids in encoded.items():
+        assert ids == packed(vocabulary, merge_long(vocabulary.ranks, list(unit)))
     folded = encode_units(spark.createDataFrame([(u,) for u in units], "unit string"), vocabulary).collect()
     assert len(folded) == len(units)
     for row in folded:
         ids = [i for piece in row.pieces for i in spelled(vocabulary, piece)]
-        assert ids == np.frombuffer(encode_unit(vocabulary, row.unit), "<i4").tolist()
+        assert ids == np.frombuffer(encoded[row.unit], "<i4").tolist()
 
 
 def test_mix_reaches_targets(spark):

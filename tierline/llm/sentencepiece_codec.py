@@ -16,6 +16,7 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -25,7 +26,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import Memo
+from tierline.llm.text import REMEMBERED, SLICE_BYTES
 
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -33,8 +34,10 @@ UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 DICTIONARY_SHARE = 1e-4
 #: Longest unit of the dictionary: its cuts are the bits of a long.
 DICTIONARY_CHARS = 60
-#: Longest unit whose merges are found by searching all neighbours.
-SHORT_UNIT = 200
+#: Longest unit that is merged together with others, one merge of each at a time.
+SHORT_UNIT = 100
+#: Rank of neighbours that never merge.
+NEVER = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -68,21 +71,8 @@ def spelled(vocabulary: Vocabulary, piece: str) -> list[int]:
     return [vocabulary.first_byte + b for b in piece.encode()]
 
 
-def merge_short(ranks: dict[str, float], parts: list[str]) -> list[str]:
-    """Merge the best-ranked neighbours, the leftmost of equals, until none are a piece."""
-    never = float("inf")
-    pairs = [ranks.get(a + b, never) for a, b in zip(parts, parts[1:])]
-    while pairs and (best := min(pairs)) < never:
-        i = pairs.index(best)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
-        for left in range(max(0, i - 1), min(i + 1, len(pairs))):
-            pairs[left] = ranks.get(parts[left] + parts[left + 1], never)
-    return parts
-
-
 def merge_long(ranks: dict[str, float], parts: list[str]) -> list[str]:
-    """The same merges for a unit of any length, with a queue instead of searches."""
+    """Merge the best-ranked neighbours, the leftmost of equals, until none are a piece."""
     after = [*range(1, len(parts)), -1]
     before = list(range(-1, len(parts) - 1))
     queue: list[tuple[float, int, str]] = []
@@ -107,17 +97,109 @@ def merge_long(ranks: dict[str, float], parts: list[str]) -> list[str]:
     return [part for part in parts if part]
 
 
-def encode_unit(vocabulary: Vocabulary, unit: str) -> bytes:
-    """Ids of one unit as packed 32-bit integers."""
-    merge = merge_short if len(unit) <= SHORT_UNIT else merge_long
-    return packed(vocabulary, merge(vocabulary.ranks, list(unit)))
-
-
 def packed(vocabulary: Vocabulary, pieces: list[str]) -> bytes:
     """Ids of pieces as packed 32-bit integers."""
     return array("i", [i for piece in pieces for i in spelled(vocabulary, piece)]).tobytes()
 
 
+class Merges:
+    """The merges of a vocabulary as arrays, applied to many short units at once.
+
+    A symbol is the id of a piece, or the code point of a character that the
+    vocabulary lacks, counted from the vocabulary's size.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        pieces, size = vocabulary.pieces, vocabulary.size
+        self.vocabulary = vocabulary
+        self.symbols = np.arange(size, size + 0x110000)
+        for piece, i in pieces.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        by_rank = sorted(pieces, key=vocabulary.ranks.__getitem__)
+        self.merged = np.array([pieces[piece] for piece in by_rank])
+        ranks = {}
+        for rank, piece in enumerate(by_rank):
+            for cut in range(1, len(piece)):
+                halves = [pieces.get(h, size + ord(h) if len(h) == 1 else None) for h in (piece[:cut], piece[cut:])]
+                if None not in halves:
+                    ranks[halves[0] << 32 | halves[1]] = rank
+        # The last key is above all others, so that every search ends inside the table.
+        self.keys = np.array([*sorted(ranks), np.iinfo(np.int64).max])
+        self.ranks = np.array([*map(ranks.get, self.keys[:-1].tolist()), NEVER])
+
+    def rank(self, symbols: np.ndarray, unit: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Rank of merging the symbols at ``left`` with their right neighbours in the same unit."""
+        right = np.minimum(left + 1, len(symbols) - 1)
+        key = symbols[left] << 32 | symbols[right]
+        at = np.searchsorted(self.keys, key)
+        return np.where((self.keys[at] == key) & (unit[left] == unit[right]) & (left < right), self.ranks[at], NEVER)
+
+    def encode(self, units: list[str]) -> list[bytes]:
+        """Packed ids of each unit; every round makes the best merge of each unit that has one."""
+        symbols = self.symbols[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+        unit = np.repeat(np.arange(len(units)), [len(u) for u in units])
+        ranks = self.rank(symbols, unit, np.arange(len(symbols)))
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(unit, prepend=-1))
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
+            merges = best >> 32 < NEVER
+            keep = np.repeat(merges, np.diff(starts, append=len(symbols)))
+            done.append((unit[~keep], symbols[~keep]))
+            left = best[merges] & 0xFFFFFFFF
+            symbols[left] = self.merged[ranks[left]]
+            keep[left + 1] = False
+            left = np.cumsum(keep)[left] - 1
+            symbols, unit, ranks = symbols[keep], unit[keep], ranks[keep]
+            for changed in (left, left[left > 0] - 1):
+                ranks[changed] = self.rank(symbols, unit, changed)
+        return self._packed(len(units), done)
+
+    def _packed(self, n_units: int, done: list[tuple[np.ndarray, np.ndarray]]) -> list[bytes]:
+        """Put finished symbols back in the order of their units and spell unknown characters as bytes."""
+        if not done:
+            return []
+        unit, symbols = map(np.concatenate, zip(*done))
+        order = np.argsort(unit, kind="stable")
+        unit, symbols = unit[order], symbols[order]
+        ids, size = symbols.astype("<i4").tobytes(), self.vocabulary.size
+        bounds = (4 * np.searchsorted(unit, np.arange(n_units + 1))).tolist()
+        encoded = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+        for i in np.unique(unit[symbols >= size]).tolist():
+            spelling = np.frombuffer(encoded[i], "<i4").tolist()
+            known = ([s] if s < size else spelled(self.vocabulary, chr(s - size)) for s in spelling)
+            encoded[i] = array("i", [s for part in known for s in part]).tobytes()
+        return encoded
+
+
+class Encoder:
+    """Encodes texts unit by unit and remembers units, up to a number of them, for later texts."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.merges = Merges(vocabulary)
+        self.remembered: dict[str, bytes] = {}
+
+    def learn(self, units: list[str]) -> None:
+        short = [u for u in units if len(u) <= SHORT_UNIT]
+        self.remembered.update(zip(short, self.merges.encode(short)))
+        for unit in units:
+            if len(unit) > SHORT_UNIT:
+                self.remembered[unit] = packed(self.vocabulary, merge_long(self.vocabulary.ranks, list(unit)))
+
+    def encode(self, texts: list[str], common: dict[str, bytes]) -> list[bytes]:
+        """Packed ids of each text; ``common`` holds units that are encoded already."""
+        found = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        distinct = set().union(*found) - common.keys()
+        new = distinct - self.remembered.keys()
+        if len(self.remembered) + len(new) > REMEMBERED:
+            self.remembered.clear()
+            new = distinct
+        self.learn(list(new))
+        return [b"".join([common.get(u) or self.remembered[u] for u in units]) for units in found]
+
+
 def units_of(text: Column) -> Column:
     """The units of a text, its spaces written as the vocabulary has them; none for an empty text."""
     marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
@@ -188,10 +270,21 @@ def vocabulary_of(model: bytes) -> Vocabulary:
 
 
 @cache
-def rare_units_of(model: bytes) -> Memo:
-    """Encoded units outside the dictionary, remembered over the batches of a worker process."""
-    vocabulary = vocabulary_of(model)
-    return Memo(lambda unit: encode_unit(vocabulary, unit))
+def encoder_of(model: bytes) -> Encoder:
+    """One encoder for all batches of a worker process."""
+    return Encoder(vocabulary_of(model))
+
+
+def text_groups(texts: pa.Array) -> Iterator[list[str]]:
+    """Cut a column into groups of about SLICE_BYTES characters; a null counts as empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= SLICE_BYTES:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
@@ -208,11 +301,8 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         content, common = shared.value
-        rare = rare_units_of(content)
-        encoded = []
-        for text in texts:
-            marked = SPACE + text.as_py().replace(" ", SPACE) if text.is_valid and len(text.as_py()) else ""
-            encoded.append(b"".join([common.get(unit) or rare[unit] for unit in UNIT.findall(marked)]))
+        encoder = encoder_of(content)
+        encoded = [ids for group in text_groups(texts) for ids in encoder.encode(group, common)]
         offsets = np.cumsum([0, *(len(p) // 4 for p in encoded)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 

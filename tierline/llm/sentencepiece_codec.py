@@ -22,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,38 +180,33 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.merges = Merges(vocabulary)
-        self.remembered: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def learn(self, units: list[str]) -> None:
         short = [u for u in units if len(u) <= SHORT_UNIT]
-        self.remembered.update(zip(short, self.merges.encode(short)))
+        self.known.update(zip(short, self.merges.encode(short)))
         for unit in units:
             if len(unit) > SHORT_UNIT:
-                self.remembered[unit] = packed(self.vocabulary, merge_long(self.vocabulary.ranks, list(unit)))
+                self.known[unit] = packed(self.vocabulary, merge_long(self.vocabulary.ranks, list(unit)))
 
-    def encode(self, texts: list[str], common: dict[str, bytes]) -> list[bytes]:
-        """Packed ids of each text; ``common`` holds units that are encoded already."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
         found = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        distinct = set().union(*found) - common.keys()
-        new = distinct - self.remembered.keys()
-        if len(self.remembered) + len(new) > REMEMBERED:
-            self.remembered.clear()
-            new = distinct
+        distinct = set().union(*found)
+        new = distinct - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
+            # Units in use now are likely to be met again.
+            self.known = {unit: self.known[unit] for unit in distinct - new}
         self.learn(list(new))
-        return [b"".join([common.get(u) or self.remembered[u] for u in units]) for units in found]
-
-
-def units_of(text: Column) -> Column:
-    """The units of a text, its spaces written as the vocabulary has them; none for an empty text."""
-    marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(text != "", F.regexp_extract_all(marked, F.lit(f"({UNIT.pattern})"), F.lit(1)))
+        return [b"".join(map(self.known.__getitem__, units)) for units in found]
 
 
 def frequent_units(docs: DataFrame, text_col: str, share: float = DICTIONARY_SHARE) -> DataFrame:
-    """Units that make up at least a share of all text."""
+    """Words with the space before them that make up at least a share of all text."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    counted = docs.select(F.explode(units_of(F.col(text_col))).alias("unit")).groupBy("unit").count()
-    return counted.where(F.col("count") * F.octet_length("unit") >= share * total).select("unit")
+    counted = docs.select(F.explode(F.split(text_col, " ")).alias("word")).groupBy("word").count()
+    frequent = counted.where(F.col("count") * (F.octet_length("word") + 1) >= share * total)
+    return frequent.select(F.concat(F.lit(SPACE), "word").alias("unit"))
 
 
 def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -302,13 +298,21 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     def encode(texts: pa.Array) -> pa.Array:
         content, common = shared.value
         encoder = encoder_of(content)
-        encoded = [ids for group in text_groups(texts) for ids in encoder.encode(group, common)]
+        encoder.known.update(common)
+        encoded = [ids for group in text_groups(texts) for ids in encoder.encode(group)]
         offsets = np.cumsum([0, *(len(p) // 4 for p in encoded)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
     return docs.withColumn("piece_ids", encode(text_col))
 
 
+def joinable(ids: pa.ListArray, spelling: pa.Array) -> pa.ListArray:
+    """Spellings of each row's ids; a null row has none."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+    return pa.ListArray.from_arrays(offsets, spelling.take(ids.flatten()))
+
+
 def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
     """Add ``decoded``, the text that piece ids stand for; null ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -320,8 +324,12 @@ def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids")
         for piece, i in vocabulary.pieces.items():
             spelling[i] = piece.replace(SPACE, " ").encode()
         spelling[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
-        lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in ids)
-        return pa.array([b"".join(map(spelling.__getitem__, row))[1:].decode(errors="replace") for row in lists])
+        joined = pc.binary_join(joinable(ids, pa.array(spelling)), b"")
+        try:
+            text = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text has, such as half a character
+            text = pa.array([row.decode(errors="replace") for row in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(text, 1)
 
     return docs.withColumn("decoded", decode(ids_col))
 

@@ -159,3 +159,43 @@ def test_negative_limits_change_nothing(spark, days):
     with pytest.raises(ValueError):
         lifecycle.delete_partitions(t, AS_OF, "3 year", "1 year", -1)
     assert len(layout(t)) == 2 and same_rows(t, days)
+
+
+def test_archiving_again_after_a_stopped_write(spark, days):
+    t = make(spark, days, [(D(2020, 1, 1), D(2020, 2, 1)), (D(2020, 2, 1), D(2020, 3, 1))])
+    t.write_archive(t.ranges()[0])
+    assert t.stray_files().count() > 0
+    assert lifecycle.unload_partition(t, D(2020, 1, 1)) == {(D(2020, 1, 1), D(2020, 2, 1), "s3"): "archived"}
+    assert policy_run.repair(t)["unregistered"] == 0
+    assert t.stray_files().count() == 0 and same_rows(t, days)
+
+
+def test_reopened_table_knows_its_files(spark, days):
+    t = make(spark, days, [(D(2020, 1, 1), D(2020, 2, 1)), (D(2020, 2, 1), D(2020, 3, 1))])
+    lifecycle.unload_partition(t, D(2020, 1, 1))
+    again = ManagedTable(
+        spark, t.name, t.schema_name, t.table_name, t.key, SCHEMA, t.tier_roots, t.archive_root
+    )
+    assert again.stray_files().count() == 0 and same_rows(again, days)
+    assert lifecycle.delete_partition(again, D(2020, 1, 5)) == {(D(2020, 1, 1), D(2020, 2, 1), "s3"): 31}
+    assert lifecycle.delete_partition(again, D(2020, 2, 5)) == {(D(2020, 2, 1), D(2020, 3, 1), "pg_default"): 29}
+    assert again.ranges() == [] and again.rows().count() == days.count() - 60
+    # Another run wrote these files, so they are listed and stay.
+    assert again.stray_files().count() > 0
+
+
+def test_steps_under_a_day_change_nothing(spark, days):
+    t = make(spark, days, [])
+    with pytest.raises(ValueError):
+        lifecycle.create_ranges(t, D(2022, 1, 1), D(2022, 1, 2), "6 hour")
+    assert layout(t) == [] and same_rows(t, days)
+
+
+def test_split_moves_and_replaces_keep_the_other_ranges(spark, days):
+    t = make(spark, days, [(D(2020, 1, 1), D(2020, 3, 1)), (D(2020, 3, 1), D(2020, 4, 1))])
+    lifecycle.split_partition(t, D(2020, 1, 10), D(2020, 2, 1))
+    assert counts(t)[(D(2020, 1, 1), D(2020, 2, 1))] == 31 and counts(t)[(D(2020, 2, 1), D(2020, 3, 1))] == 29
+    assert same_rows(t, days)
+    part = t.ranges()[0]
+    lifecycle.replace_partition(t, part, days.where("date = DATE '2020-01-07'"))
+    assert counts(t)[part.range()] == 1 and t.rows().count() == days.count() - 30

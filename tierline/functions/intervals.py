@@ -17,7 +17,8 @@ INTERVAL_TYPE = "struct<months:int,days:int,micros:bigint>"
 # One term of an interval: an optional sign, a whole number and a unit name.
 _UNIT = r"(year|month|week|day|hour|minute|second)s?"
 _TERM = r"([+-]?)\s*(\d{1,9})\s*" + _UNIT
-VALID_INTERVAL = r"^\s*(" + r"[+-]?\s*\d{1,9}\s*" + _UNIT + r"\s*)+$"
+# A count has no more digits than its unit allows within the calendar's range.
+VALID_INTERVAL = r"^\s*([+-]?\s*(\d{1,4}\s*year|\d{1,6}\s*(month|week|day)|\d{1,9}\s*(hour|minute|second))s?\s*)+$"
 
 # Units and their weight in months, days and microseconds.
 _MONTH_WEIGHTS = {"year": 12, "month": 1}

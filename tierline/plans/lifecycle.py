@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tierline.functions import calendar as cal
 from tierline.functions.names import ARCHIVE_TIER, HOT_TIER
 from tierline.plans.managed import LayoutError, ManagedTable, Part, Plan
+from tierline.plans.storage import remove_written
 
 
 # ------------------------------------------------------------- calendar math
@@ -31,7 +32,9 @@ def _as_ts(d: dt.date | dt.datetime) -> dt.datetime:
 
 
 def step_points(start: dt.date, finish: dt.date, step: str) -> list[dt.date]:
-    """``start, start + step, ...`` up to ``finish`` by repeated addition."""
+    """``start, start + step, ...`` up to ``finish`` by repeated addition; a step is at least a day."""
+    if add_step(start, step) <= start:
+        raise ValueError(f"a range can't be shorter than a day: {step!r}")
     return [p.date() for p in cal.series(_as_ts(start), _as_ts(finish), step)]
 
 
@@ -278,7 +281,7 @@ def unload_partition(table: ManagedTable, start: dt.date, counts: dict[tuple, in
     hit = next((p for p in table.ranges() if p.start == start and not p.archived), None)
     if hit is None:
         return {}
-    counts = counts if counts is not None else table.count_map()
+    counts = counts if counts is not None else table.count_map([hit])
     if not counts.get(hit.key()):
         return {}
     return _unload(table, [hit])
@@ -290,6 +293,7 @@ def _unload(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, str]:
         folder, _ = table.write_archive(p)
         n_live, n_back, same = table.archive_matches(p, folder)
         if not same:
+            remove_written(table.spark, table.written, folder)
             raise LayoutError(f"archive of {p.range()} does not match its live rows ({n_live} vs {n_back})")
         table.attach_archive(p, folder, n_back)
         actions[(p.start, p.end, ARCHIVE_TIER)] = "archived"
@@ -299,12 +303,9 @@ def _unload(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, str]:
 def unload_candidates(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1) -> list[Part]:
     """Oldest non-empty live ranges starting in the age window, up to ``limit``."""
     older, newer = window_cutoffs(as_of, lower, upper)
-    counts = table.count_map()
-    cands = [
-        p for p in table.ranges()
-        if not p.archived and counts.get(p.key(), 0) > 0 and in_window(p, older, newer)
-    ]
-    return sorted(cands, key=lambda p: p.start)[: _most(limit)]
+    aged = [p for p in table.ranges() if not p.archived and in_window(p, older, newer)]
+    counts = table.count_map(aged) if aged else {}
+    return sorted((p for p in aged if counts.get(p.key())), key=lambda p: p.start)[: _most(limit)]
 
 
 def unload_partitions(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1) -> dict[tuple, str]:
@@ -322,7 +323,7 @@ def delete_partition(table: ManagedTable, day: dt.date) -> dict[tuple, int]:
 def _drop(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, int]:
     if not parts:
         return {}
-    counts = table.count_map()
+    counts = table.count_map(parts)
     removed = {p.key(): counts.get(p.key(), 0) for p in parts}
     table.drop(parts)
     return removed

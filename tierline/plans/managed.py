@@ -244,14 +244,17 @@ class ManagedTable:
             arch = arch.withColumn("source", F.lit("archive"))
         return live.unionByName(arch)
 
-    def counts(self) -> DataFrame:
-        """Rows per partition, live and archived.
+    def counts(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Rows per partition, live and archived; with ``parts`` only those are read.
 
         Live counts come from Parquet footers.  Archives this object wrote
         were counted when verified; only other archives are decoded.
         """
-        live = self.live_rows().groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
-        archived = [p for p in self.layout() if p.archived]
+        live = self.live_rows()
+        if parts is not None:
+            live = live.filter(part_filter(p for p in parts if not p.archived))
+        live = live.groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("n_rows"))
+        archived = [p for p in (self.layout() if parts is None else parts) if p.archived]
         known = [(p.start, p.end, p.tier, self._archive_counts[p.key()]) for p in archived if p.key() in self._archive_counts]
         unknown = [p for p in archived if p.key() not in self._archive_counts]
         out = live
@@ -264,9 +267,9 @@ class ManagedTable:
             out = out.unionByName(decoded.groupBy(*PART_COLS).agg(F.count(F.lit(1)).alias("n_rows")))
         return out
 
-    def count_map(self) -> dict[tuple, int]:
+    def count_map(self, parts: Sequence[Part] | None = None) -> dict[tuple, int]:
         """Rows per partition key, collected (one small row per partition)."""
-        return {(r.part_start, r.part_end, r.tier): r.n_rows for r in self.counts().collect()}
+        return {(r.part_start, r.part_end, r.tier): r.n_rows for r in self.counts(parts).collect()}
 
     def report(self, actions: dict[tuple, str] | None = None, dropped: dict[tuple, int] | None = None) -> DataFrame:
         """One row per partition: part_start, part_end, tier, n_rows, action.
@@ -461,7 +464,7 @@ class ManagedTable:
         staged = self.stage(live, live_ranges + [default], n_input - n_quarantined, rebalance=True)
         self.publish(staged, [])
         for p in archived:
-            loc = self.archive_location(p)
+            loc = self.new_archive_location(p)
             self.spark.sql(f"ALTER TABLE {self.archive_name} ADD IF NOT EXISTS {_spec_sql(p)} LOCATION '{loc}'")
             self._archive_counts[p.key()] = 0
         return {"input": n_input, "quarantined": n_quarantined, "loaded": n_input - n_quarantined}
@@ -470,12 +473,13 @@ class ManagedTable:
     def partition_name(self, p: Part) -> str:
         return f"{self.table_name}_prt_{p.start.strftime('%Y%m%d')}"
 
-    def archive_location(self, p: Part) -> str:
-        return f"{self.archive_folder()}/{self.partition_name(p)}{ARCHIVE_SUFFIX}"
+    def new_archive_location(self, p: Part) -> str:
+        """A folder for one archive of a partition; one left by a stopped job is never in the way."""
+        return f"{self.archive_folder()}/{self.partition_name(p)}{ARCHIVE_SUFFIX}/{self.new_job()}"
 
     def write_archive(self, p: Part) -> tuple[str, int]:
         """Write one live partition as gzip text into the archive store; returns (folder, rows)."""
-        folder = self.archive_location(p)
+        folder = self.new_archive_location(p)
         rows = self.live_rows().filter(part_filter([p]))
         self.written.add(folder)
         rows.select(codec.encode_line(self.data_schema).alias("line")).write.mode("errorifexists").option(
@@ -507,9 +511,9 @@ class ManagedTable:
 
     def seed_archive(self, p: Part, lines: DataFrame) -> None:
         """Fill an archived range with existing archive text lines (column ``line``)."""
-        folder = self.archive_location(p)
+        folder = self.new_archive_location(p)
         self.written.add(folder)
-        lines.select("line").write.mode("overwrite").option("compression", "gzip").text(folder)
+        lines.select("line").write.mode("errorifexists").option("compression", "gzip").text(folder)
         self.spark.sql(f"ALTER TABLE {self.archive_name} {_spec_sql(p)} SET LOCATION '{folder}'")
         self._archive_counts[p.key()] = self.spark.read.text(folder).count()
 
@@ -521,12 +525,7 @@ class ManagedTable:
         if live:
             self.publish({}, live)
         if arch:
-            self.spark.sql(
-                f"ALTER TABLE {self.archive_name} DROP IF EXISTS " + ", ".join(_spec_sql(p) for p in arch)
-            )
-            for p in arch:
-                self._archive_counts.pop(p.key(), None)
-                remove_written(self.spark, self.written, self.archive_location(p))
+            self.unregister(arch)
 
     # ----------------------------------------------------------- maintenance
     def location(self, p: Part) -> str | None:
@@ -558,9 +557,9 @@ class ManagedTable:
                 remove_written(self.spark, self.written, loc)
 
     def stray_files(self) -> DataFrame:
-        """Files under the table's folders that no registered partition holds."""
-        registered = list(self._locations.values()) + [self.archive_location(p) for p in self.layout() if p.archived]
-        folders = sorted({self.table_folder(t) for t in self.tier_roots})
+        """Files under the table's folders that no registered partition holds, whoever wrote them."""
+        registered = [location for p in self.layout() if (location := self.location(p))]
+        folders = sorted({*(self.table_folder(t) for t in self.tier_roots), self.archive_folder()})
         listing = None
         for folder in folders:
             files = list_files(self.spark, folder)
@@ -569,4 +568,4 @@ class ManagedTable:
         with_dir = listing.withColumn("directory", F.regexp_replace("path", "/[^/]*$", ""))
         regs_norm = regs.withColumn("directory", F.regexp_replace("directory", "^file:", ""))
         with_dir = with_dir.withColumn("directory", F.regexp_replace("directory", "^file:", ""))
-        return with_dir.join(F.broadcast(regs_norm), "directory", "left_anti")
+        return with_dir.join(regs_norm, "directory", "left_anti")

@@ -7,6 +7,8 @@ ever removed, that is, folders this process wrote itself.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,11 +18,16 @@ class WrittenPaths:
     def __init__(self) -> None:
         self._paths: set[str] = set()
 
+    @staticmethod
+    def _plain(path: str) -> str:
+        """A path without the scheme that Spark puts before local files."""
+        return re.sub("^file:/+", "/", path).rstrip("/")
+
     def add(self, path: str) -> None:
-        self._paths.add(path.rstrip("/"))
+        self._paths.add(self._plain(path))
 
     def owns(self, path: str) -> bool:
-        path = path.rstrip("/")
+        path = self._plain(path)
         return any(path == p or path.startswith(p + "/") for p in self._paths)
 
 

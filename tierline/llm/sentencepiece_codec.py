@@ -27,16 +27,20 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import REMEMBERED, SLICE_BYTES
+from tierline.llm.text import BASE, SLICE_BYTES
 
 SPACE = "▁"
-UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Share of a corpus, in bytes, from which a unit enters the dictionary; there are at most 1 / share of them.
 DICTIONARY_SHARE = 1e-4
 #: Longest unit of the dictionary: its cuts are the bits of a long.
 DICTIONARY_CHARS = 60
 #: Longest unit that is merged together with others, one merge of each at a time.
 SHORT_UNIT = 100
+#: Units that a worker remembers, at about 200 bytes each.
+REMEMBERED_UNITS = 400_000
+#: Bits of a slot number in the table of merges, which is mostly empty.
+SLOT_BITS = 20
 #: Rank of neighbours that never merge.
 NEVER = (1 << 31) - 1
 
@@ -103,6 +107,11 @@ def packed(vocabulary: Vocabulary, pieces: list[str]) -> bytes:
     return array("i", [i for piece in pieces for i in spelled(vocabulary, piece)]).tobytes()
 
 
+def slots(keys: np.ndarray) -> np.ndarray:
+    """Where to look for a pair of symbols first; a slot taken by another pair means a search."""
+    return (keys.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(64 - SLOT_BITS)
+
+
 class Merges:
     """The merges of a vocabulary as arrays, applied to many short units at once.
 
@@ -128,12 +137,16 @@ class Merges:
         # The last key is above all others, so that every search ends inside the table.
         self.keys = np.array([*sorted(ranks), np.iinfo(np.int64).max])
         self.ranks = np.array([*map(ranks.get, self.keys[:-1].tolist()), NEVER])
+        self.places = np.full(1 << SLOT_BITS, len(ranks), np.int32)
+        self.places[slots(self.keys[:-1])] = np.arange(len(ranks))
 
     def rank(self, symbols: np.ndarray, unit: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Rank of merging the symbols at ``left`` with their right neighbours in the same unit."""
         right = np.minimum(left + 1, len(symbols) - 1)
         key = symbols[left] << 32 | symbols[right]
-        at = np.searchsorted(self.keys, key)
+        at = self.places[slots(key)]
+        taken = np.flatnonzero((self.keys[at] != key) & (self.ranks[at] < NEVER))
+        at[taken] = np.searchsorted(self.keys, key[taken])
         return np.where((self.keys[at] == key) & (unit[left] == unit[right]) & (left < right), self.ranks[at], NEVER)
 
     def encode(self, units: list[str]) -> list[bytes]:
@@ -175,30 +188,50 @@ class Merges:
 
 
 class Encoder:
-    """Encodes texts unit by unit and remembers units, up to a number of them, for later texts."""
+    """Encodes texts unit by unit and remembers units, up to a number of them, for later texts.
+
+    Every unit starts with a space, so a unit is known by what follows that space.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.merges = Merges(vocabulary)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def learn(self, units: list[str]) -> None:
-        short = [u for u in units if len(u) <= SHORT_UNIT]
-        self.known.update(zip(short, self.merges.encode(short)))
-        for unit in units:
-            if len(unit) > SHORT_UNIT:
-                self.known[unit] = packed(self.vocabulary, merge_long(self.vocabulary.ranks, list(unit)))
+    def learn(self, words: list[str]) -> None:
+        short = [w for w in words if len(w) < SHORT_UNIT]
+        self.known.update(zip(short, self.merges.encode([SPACE + w for w in short])))
+        for word in words:
+            if len(word) >= SHORT_UNIT:
+                self.known[word] = packed(self.vocabulary, merge_long(self.vocabulary.ranks, list(SPACE + word)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        found = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        distinct = set().union(*found)
-        new = distinct - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            # Units in use now are likely to be met again.
-            self.known = {unit: self.known[unit] for unit in distinct - new}
-        self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, units)) for units in found]
+        words, ends = [], []
+        for text in texts:
+            words += cut(text)
+            ends.append(len(words))
+        ids = list(map(self.known.get, words))
+        gaps = [i for i, known in enumerate(ids) if known is None]
+        new = {words[i] for i in gaps}
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        self.learn(list(new.difference(self.older)))
+        for i in gaps:
+            ids[i] = self.known[words[i]]
+        if len(self.known) > REMEMBERED_UNITS // 2:
+            self.older, self.known = self.known, {}
+        return [b"".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
+
+
+def cut(text: str) -> list[str]:
+    """Units of a text, each without its first space; the text gets a space in front."""
+    if not text:
+        return []
+    text = text.replace(SPACE, " ")
+    if "  " not in text and text[0] != " " and text[-1] != " ":
+        return text.split(" ")
+    return [unit[1:] for unit in UNIT.findall(SPACE + text.replace(" ", SPACE))]
 
 
 def frequent_units(docs: DataFrame, text_col: str, share: float = DICTIONARY_SHARE) -> DataFrame:
@@ -291,7 +324,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     """
     vocabulary = read_vocabulary(model)
     known = encode_units(frequent_units(docs, text_col), vocabulary).collect()
-    dictionary = {row["unit"]: packed(vocabulary, row["pieces"]) for row in known}
+    dictionary = {row["unit"][1:]: packed(vocabulary, row["pieces"]) for row in known}
     shared = docs.sparkSession.sparkContext.broadcast((model, dictionary))
 
     @F.arrow_udf("array<int>")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.jobs import RUN_TIME
 from tierline.operators import audits, layout
+from tierline.session import new_workspace
 from tierline.sources.catalog import parse_catalog
 from tierline.sources.tables import Tables
 
@@ -101,7 +102,17 @@ def partition_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_partition_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Which managed tables needed a default partition registered."""
+    """Register the missing default partitions; report which managed tables needed one.
+
+    The input folder stays as it is: the catalog with the new partitions is
+    written to a workspace of this run.
+    """
     t = Tables(spark, folder)
-    report, _ = audits.ensure_default_partitions(t.managed_tables, t.partition_catalog)
+    return register_default_partitions(t, f"{new_workspace(spark, 'catalog')}/partition_catalog.parquet")
+
+
+def register_default_partitions(tables: Tables, path: str) -> DataFrame:
+    """Write the catalog with every missing default partition to ``path``; returns one report row per managed table."""
+    report, catalog = audits.ensure_default_partitions(tables.managed_tables, tables.partition_catalog)
+    catalog.write.parquet(path)
     return report

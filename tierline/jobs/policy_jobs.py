@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.jobs import RUN_TIME
-from tierline.operators import grid, policy
+from tierline.jobs.tables import KEY, SCHEMA_NAME, TABLE_NAME
+from tierline.operators import coverage, grid, policy
+from tierline.sources.archive import read_archive_lines
 from tierline.sources.policies import parse_policies
 from tierline.sources.tables import Tables
 
@@ -20,6 +23,19 @@ def policy_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return policy.policy_windows(Tables(spark, folder).policy_docs, RUN_TIME)
 
 
+def earliest_row_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each table's policy creates ranges back to its earliest row, live or archived."""
+    t = Tables(spark, folder)
+    fact = (F.lit(SCHEMA_NAME).alias("schema_name"), F.lit(TABLE_NAME).alias("table_name"))
+    opened = F.col(KEY).cast("timestamp_ntz").alias("key")
+    is_fact = (F.col("schema_name") == SCHEMA_NAME) & (F.col("table_name") == TABLE_NAME)
+    others = t.table_rows.where(~is_fact).select("schema_name", "table_name", F.col("key_value").alias("key"))
+    archived = read_archive_lines(t.archive_lines).select(*fact, opened)
+    keys = others.unionByName(t.openings.select(*fact, opened)).unionByName(archived)
+    chosen = coverage.latest_passing_documents(t.managed_tables, t.policy_docs, RUN_TIME)
+    return coverage.earliest_row_coverage(chosen, t.policy_docs, t.partition_catalog, keys, RUN_TIME)
+
+
 def date_functions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Age cutoffs of every operation at the run time."""
     return policy.date_functions(Tables(spark, folder).policy_docs, RUN_TIME)

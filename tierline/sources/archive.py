@@ -4,7 +4,7 @@ A NULL is written ``\\N``.  Inside a value a backslash, comma, LF or CR is
 written ``\\\\``, ``\\,``, ``\\n`` or ``\\r``, so every record stays on one line
 and splits at unescaped commas.  Dates are ``yyyy-MM-dd``; timestamps are
 ``yyyy-MM-dd HH:mm:ss`` with the fraction's trailing zeros dropped; nested
-values are JSON text.  Encoding and decoding are Spark expressions, so
+values are JSON text, with nulls written and a space between array items.  Encoding and decoding are Spark expressions, so
 archives are written and read back in parallel, one line per row.
 """
 
@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from tierline.sources.tables import OPENINGS_SCHEMA
 
 NULL_TEXT = "\\N"
+JSON_OPTIONS = {"ignoreNullFields": "false"}
 # An escaped backslash pair is swapped for this two-character mark while a
 # line is split, so a comma after an escaped backslash still separates fields.
 _PAIR_MARK = "\\b"
@@ -54,8 +55,12 @@ def _timestamp_text(ts: Column) -> Column:
 
 
 def _value_text(col: Column, dtype: DataType) -> Column:
-    if isinstance(dtype, (StructType, ArrayType, MapType)):
-        return F.to_json(col)
+    if isinstance(dtype, ArrayType):
+        items = F.transform(col, lambda item: F.to_json(F.array(item), JSON_OPTIONS))
+        bare = F.transform(items, lambda text: F.substring(text, F.lit(2), F.length(text) - 2))
+        return F.concat(F.lit("["), F.array_join(bare, ", "), F.lit("]"))
+    if isinstance(dtype, (StructType, MapType)):
+        return F.to_json(col, JSON_OPTIONS)
     if isinstance(dtype, DateType):
         return F.date_format(col, "yyyy-MM-dd")
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
@@ -163,6 +168,21 @@ def read_archive_lines(lines: DataFrame) -> DataFrame:
     return decoded.filter(F.col("_reason").isNull()).drop("_reason")
 
 
+def rewrite_archive_lines(lines: DataFrame) -> DataFrame:
+    """Well-formed lines written anew from their typed values, and whether that gives the ``same`` line.
+
+    Trailing zeros in the fraction of the line's timestamp don't count.
+    """
+    schema = openings_schema()
+    decoded = decode_lines(lines, schema, keep=["line_id", "line"]).filter(F.col("_reason").isNull())
+    stamped = r"^((?:(?:[^,\\]++|\\.)*+,){3}[0-9-]{10} [0-9:]{8})"
+    line = F.regexp_replace("line", stamped + r"\.0+,", "$1,")
+    line = F.regexp_replace(line, stamped + r"(\.[0-9]*[1-9])0+,", "$1$2,")
+    return decoded.select("line_id", encode_line(schema).alias("rewritten"), line.alias("_line")).select(
+        "line_id", "rewritten", (F.col("rewritten") == F.col("_line")).alias("same")
+    )
+
+
 def bad_archive_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not read back as rows, with the reason."""
     schema = openings_schema()

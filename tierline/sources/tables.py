@@ -49,6 +49,9 @@ SCHEMAS = {
     "storage_files": (
         "file_id BIGINT, path STRING, length BIGINT, modification_time TIMESTAMP_NTZ, num_rows BIGINT"
     ),
+    "table_rows": (
+        "row_id BIGINT, schema_name STRING, table_name STRING, key_value TIMESTAMP_NTZ, amt DECIMAL(10,2), note STRING"
+    ),
     "tablespaces": "spcname STRING, location STRING, is_live BOOLEAN",
 }
 

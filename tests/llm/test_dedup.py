@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from tests.conftest import duck, rows_of
-from tierline.llm import embedding_dedup
+from tierline.llm import embedding_dedup, line_dedup
 from tierline.llm.components import connected_components
 from tierline.llm.embedding_dedup import link_embeddings
 from tierline.llm.exact_dedup import EXACT_DUPLICATES_SQL, deduplicate_exact, exact_duplicates
@@ -87,6 +88,46 @@ def test_near_lines_leave_one(spark):
     assert [x.n_lines_removed for x in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 0]
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def edited(r, line, vocabulary, times):
+    line = list(line)
+    for _ in range(times):
+        at = r.randrange(len(line))
+        line[at : at + r.randint(0, 1)] = r.choice([[], [r.choice(vocabulary)], [r.choice(vocabulary)]])
+        line = line or [r.choice(vocabulary)]
+    return line
+
+
+@pytest.mark.parametrize("tile", [500, 3])
+def test_near_lines_equal_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(line_dedup, "TILE", tile)
+    r = random.Random(7)
+    vocabulary = ["".join(r.choice("abcdefghij") for _ in range(r.randint(1, 8))) for _ in range(300)]
+    lines = []
+    for size in [*range(3, 41), 10, 20]:
+        line = r.choices(vocabulary, k=size)
+        lines += [line, *(edited(r, line, vocabulary, r.randint(1, size // 4 + 1)) for _ in range(6))]
+    r.shuffle(lines)
+    near = [
+        (a, b)
+        for a, x in enumerate(lines)
+        for b, y in enumerate(lines[:a])
+        if abs(len(x) - len(y)) <= (most := max(len(x), len(y)) // 5) and word_edits(x, y) <= most
+    ]
+    least = groups_of(range(len(lines)), near)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], DOC)
+    got = {x.doc_id: x.n_lines_removed for x in drop_repeated_lines(docs).collect()}
+    assert got == {i: int(least[i] != i) for i in range(len(lines))}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     r = random.Random(3)
     passages = [" ".join(r.choice("abcdefgh") for _ in range(60)) for _ in range(4)]

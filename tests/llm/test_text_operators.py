@@ -74,6 +74,15 @@ def test_scored_spans(spark):
     assert [[s.kind for s in x.pii] for x in found] == [["iban"], [], ["local_phone"], [], []]
 
 
+def test_account_numbers_end_at_their_length(spark):
+    # Made-up texts around the usual sample numbers.
+    first, second = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    texts = [f"{first} BIC: x", f"{first} 2024", f"AB12 {first} {second} EUR", f"{first}1", f"{first.replace(' ', '')} BIC"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), DOC)).orderBy("doc_id").collect()
+    spans = [[t[s.start : s.end] for s in x.pii if s.kind == "iban"] for t, x in zip(texts, found)]
+    assert spans == [[first], [first], [first, second], [], [first.replace(" ", "")]]
+
+
 def test_token_counts_equal_the_library(spark):
     definition = read_model("word_bpe_49k.json").decode()
     library, own = Tokenizer.from_str(definition), PairTransducer(definition)

@@ -22,9 +22,23 @@ EMAIL_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+# Looks ahead only, so that a number is also found in the reach of an earlier start.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b)")
 LOCAL_PHONE = re.compile(r"(?<![+0-9(.-])(?:\([0-9]{2,5}\)|0[0-9]{1,4})[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9.-])")
 
+#: Characters of an account number by its country, without spaces.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 #: Words that make a kind likelier when they stand shortly before a span.
 CONTEXT = {
     "email": re.compile(r"mail|contact|write", re.I),
@@ -86,6 +100,23 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with right check digits, without the capitals or digits that follow after a space.
+
+    Codes of no country that gives out such numbers aren't account numbers.
+    """
+    free = 0
+    for m in IBAN.finditer(text):
+        ends = [i for i, c in enumerate(m[1], 1) if c != " "]
+        length = IBAN_LENGTHS.get(m[1][:2])
+        if m.start() < free or not length or len(ends) < length:
+            continue
+        number, rest = m[1][: ends[length - 1]], m[1][ends[length - 1] :]
+        if rest[:1] in ("", " ") and mod97(number.replace(" ", "")):
+            free = m.start() + len(number)
+            yield m.start(), free
+
+
 def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -102,9 +133,7 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 9 <= len(digits_of(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in ibans(text))
     for m in LOCAL_PHONE.finditer(text):
         if 8 <= len(digits_of(m[0])) <= 13:
             yield "local_phone", *m.span()

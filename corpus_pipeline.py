@@ -41,9 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return repeated.select(*COLUMNS)
+    mixed = mix_sources(docs, keep=COLUMNS[1:]).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

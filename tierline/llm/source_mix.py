@@ -62,6 +62,7 @@ def mix_sources(
     weights: Sequence[int] = (1, 2, 3),
     max_repeats: int = 3,
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How often each document enters a mix of its sources.
 
@@ -76,7 +77,8 @@ def mix_sources(
     Numbering inside a block and summing over the blocks of a source both stay
     small, however large a source is.
 
-    Returns doc_id, size, source_size, target, copies and taken for each row.
+    Returns doc_id, size, source_size, target, copies and taken for each row,
+    and the row's columns named in ``keep``, so that no join by id is needed.
     A null text has size 0, a null source is a source, an empty table gives an
     empty result, and the same rows and seed give the same mix.
     """
@@ -85,6 +87,7 @@ def mix_sources(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
             F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+            *([F.struct(*keep).alias("kept")] if keep else []),
         ).withColumn("band", F.length(F.bin("size")))
     )
     bands = sized.groupBy("source", "band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
@@ -117,6 +120,7 @@ def mix_sources(
         "target",
         "copies",
         (F.col("copies") * F.col("size")).alias("taken"),
+        *[F.col("kept")[c].alias(c) for c in keep],
     )
 
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -29,31 +28,36 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.text import ENTRY_BYTES, worker_state
 from tierline.llm.token_counts import printable_bytes
 
 #: How byte-level vocabularies cut texts into pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text whose pieces are held at once; only a piece of its own may be longer.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
+#: Ids that are decoded at once.
+DECODED_IDS = 1 << 20
 #: Bytes that remembered pieces may take in a worker; then only those in use stay.
-REMEMBERED_BYTES = 96 << 20
-#: Bytes that Python needs for a remembered piece besides its text and ids.
-ENTRY_BYTES = 200
+REMEMBERED_BYTES = 64 << 20
 #: Pairs of tokens whose neighbourhood is remembered.
 REMEMBERED_PAIRS = 200_000
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes of every token that merges make, by id."""
+    code = printable_bytes()
+    added = {t["content"] for t in spec["added_tokens"]}
+    return {i: bytes(map(code.__getitem__, name)) for name, i in spec["model"]["vocab"].items() if name not in added}
+
+
 class PairVocabulary:
     """A byte-level merge vocabulary, read from the text of its tokenizer file."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        code = printable_bytes()
         names = spec["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {
-            i: bytes(map(code.__getitem__, name)) for name, i in names.items() if name not in self.added
-        }
+        self.tokens = token_bytes(spec)
         self.ids = {token: i for i, token in self.tokens.items()}
         self.begins = {token[:i] for token in self.ids for i in range(1, len(token) + 1)}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
@@ -191,38 +195,19 @@ class PairVocabulary:
             yield b"".join(map(self.codes.__getitem__, pieces))
 
 
-@cache
-def vocabulary_of(definition: str) -> PairVocabulary:
-    """One vocabulary for all batches of a worker process."""
-    return PairVocabulary(definition)
-
-
-@cache
 def token_texts(definition: str) -> pa.Array:
     """The bytes of every token, by id."""
-    vocabulary = vocabulary_of(definition)
-    texts = vocabulary.tokens | {i: name.encode() for name, i in vocabulary.added.items()}
+    spec = json.loads(definition)
+    texts = token_bytes(spec) | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
     return pa.array([texts.get(i, b"") for i in range(max(texts) + 1)], pa.large_binary())
 
 
-def decode_rows(ids: pa.Array, tokens: pa.Array) -> pa.Array:
-    """The text of each row of packed ids; bytes that aren't UTF-8 become U+FFFD."""
-    ids = ids.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = ids.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[ids.offset : ids.offset + len(ids) + 1]
-    packed = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    numbers = packed[bounds[0] : bounds[-1]].view("<u4")
-    taken = tokens.take(pa.array(numbers))
-    _, starts, data = taken.buffers()
-    if not len(numbers):
-        return pa.array([""] * len(ids), pa.string())
-    starts = np.frombuffer(starts, np.int64)[taken.offset : taken.offset + len(taken) + 1]
-    bounds = starts[(bounds - bounds[0]) // 4]
-    rows = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int64)), data])
-    try:
-        return rows.cast(pa.large_string()).cast(pa.string())
-    except pa.ArrowInvalid:
-        return pa.array([row.as_py().decode(errors="replace") for row in rows], pa.string())
+def decode(ids: bytes, tokens: pa.Array) -> str:
+    """The text of packed ids; bytes that aren't UTF-8 become U+FFFD."""
+    numbers = np.frombuffer(ids, "<u4")
+    parts = (tokens.take(pa.array(numbers[at : at + DECODED_IDS])) for at in range(0, len(numbers), DECODED_IDS))
+    # Side by side in memory, the tokens are the text.
+    return b"".join(part.buffers()[2].to_pybytes() for part in parts).decode(errors="replace")
 
 
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -239,7 +224,7 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_c
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = vocabulary_of(shared.value)
+        vocabulary = worker_state(PairVocabulary, shared.value)
         return pa.array(vocabulary.encode(text.as_py() or "" for text in texts), pa.binary())
 
     # Else Spark would encode again for each use of the ids.
@@ -251,10 +236,11 @@ def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids", text_c
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return decode_rows(ids, token_texts(shared.value))
+    def texts(rows: pa.Array) -> pa.Array:
+        tokens = worker_state(token_texts, shared.value)
+        return pa.array([decode(row.as_py() or b"", tokens) for row in rows], pa.string())
 
-    return encoded.withColumn(text_col, decode(ids_col))
+    return encoded.withColumn(text_col, texts(ids_col))
 
 
 def document_token_ids(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:

@@ -23,24 +23,45 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of text handled at once by the vectorised operators; a longer text is handled alone.
 SLICE_BYTES = 1_000_000
 
-#: Results that a Memo keeps before it starts afresh.
-REMEMBERED = 100_000
+#: Bytes that a Memo's keys may take before it starts afresh.
+REMEMBERED_BYTES = 20 << 20
+#: Bytes that Python needs for a remembered text and its result, besides the text itself.
+ENTRY_BYTES = 200
 
 
 class Memo(dict):
-    """Remembers a function's results, up to a number of them; the rest is worked out again."""
+    """Remembers a function's results for texts, up to a number of bytes; the rest is worked out again."""
 
     def __init__(self, function: Callable) -> None:
         super().__init__()
         self.function = function
+        self.held = 0
 
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+    def __missing__(self, key: bytes):
+        if self.held >= REMEMBERED_BYTES:
             self.clear()
+            self.held = 0
+        self.held += len(key) + ENTRY_BYTES
         self[key] = result = self.function(key)
         return result
 
 
+_state: dict[tuple, object] = {}
+
+
+def worker_state(build: Callable, source: str | bytes):
+    """``build(source)``, kept for the next batches of a worker process.
+
+    Only the latest one is kept: a worker lives on from stage to stage, and
+    what earlier operators remembered would add up.
+    """
+    key = build, source
+    if key not in _state:
+        _state.clear()
+        _state[key] = build(source)
+    return _state[key]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; null counts as empty.
 

@@ -20,7 +20,6 @@ import json
 import os
 import re
 import unicodedata
-from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,12 +27,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import REMEMBERED, Memo
+from tierline.llm.text import Memo, worker_state
 
 #: Bytes of text whose words are split at once.
 CHUNK = 1 << 16
 #: States that a task remembers before it starts afresh; results don't depend on it.
 REMEMBERED_STATES = 200_000
+#: Neighbouring tokens that a task remembers.
+REMEMBERED_PAIRS = 100_000
 BYTES = [bytes([b]) for b in range(256)]
 SPACES = b" \t\n\r\x0b\x0c"
 
@@ -126,7 +127,7 @@ class PairTransducer:
         """Whether a text that ends in token ``before`` goes on with ``token``."""
         key = before, token
         if key not in self.joined:
-            if len(self.joined) >= REMEMBERED:
+            if len(self.joined) >= REMEMBERED_PAIRS:
                 self.joined.clear()
             parts = [t for t in key if t is not None]
             text = b"".join(parts)
@@ -196,12 +197,6 @@ class PairTransducer:
         return sum(self.words[m.head] + (m.count or 0) + self.words[m.tail] for m in maps)
 
 
-@cache
-def transducer_of(definition: str) -> PairTransducer:
-    """One transducer for all batches of a worker process."""
-    return PairTransducer(definition)
-
-
 def count_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, the tokens of each whole text, without any added ones.
 
@@ -213,7 +208,7 @@ def count_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> Da
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        transducer = transducer_of(shared.value)
+        transducer = worker_state(PairTransducer, shared.value)
         return pa.array([transducer.count(t.as_buffer().to_pybytes()) if t.is_valid else 0 for t in texts], pa.int64())
 
     return docs.withColumn("n_tokens", tokens(text_col))

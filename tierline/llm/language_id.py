@@ -126,6 +126,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             names=["lang", "score"],
         )
 
+    # Else Spark would predict again wherever the result is used, such as in a later filter.
+    predict = predict.asNondeterministic()
     spoken = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.withColumn("_language", predict(spoken)).select(

@@ -18,7 +18,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.text import BASE, SLICE_BYTES
+from tierline.llm.text import BASE, ENTRY_BYTES, SLICE_BYTES, worker_state
 
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -37,8 +36,8 @@ DICTIONARY_SHARE = 1e-4
 DICTIONARY_CHARS = 60
 #: Longest unit that is merged together with others, one merge of each at a time.
 SHORT_UNIT = 100
-#: Units that a worker remembers, at about 200 bytes each.
-REMEMBERED_UNITS = 400_000
+#: Bytes that remembered units may take in a worker; then only those in use stay.
+REMEMBERED_BYTES = 80 << 20
 #: Bits of a slot number in the table of merges, which is mostly empty.
 SLOT_BITS = 20
 #: Rank of neighbours that never merge.
@@ -188,7 +187,7 @@ class Merges:
 
 
 class Encoder:
-    """Encodes texts unit by unit and remembers units, up to a number of them, for later texts.
+    """Encodes texts unit by unit and remembers units, up to a number of bytes, for later texts.
 
     Every unit starts with a space, so a unit is known by what follows that space.
     """
@@ -198,6 +197,7 @@ class Encoder:
         self.merges = Merges(vocabulary)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def learn(self, words: list[str]) -> None:
         short = [w for w in words if len(w) < SHORT_UNIT]
@@ -219,8 +219,10 @@ class Encoder:
         self.learn(list(new.difference(self.older)))
         for i in gaps:
             ids[i] = self.known[words[i]]
-        if len(self.known) > REMEMBERED_UNITS // 2:
-            self.older, self.known = self.known, {}
+        # A character takes up to four bytes, as does an id.
+        self.held += sum(ENTRY_BYTES + 4 * len(word) + len(self.known[word]) for word in new)
+        if self.held > REMEMBERED_BYTES // 2:
+            self.older, self.known, self.held = self.known, {}, 0
         return [b"".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
 
 
@@ -292,16 +294,9 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-@cache
-def vocabulary_of(model: bytes) -> Vocabulary:
-    """One vocabulary for all batches of a worker process."""
-    return read_vocabulary(model)
-
-
-@cache
-def encoder_of(model: bytes) -> Encoder:
-    """One encoder for all batches of a worker process."""
-    return Encoder(vocabulary_of(model))
+def read_encoder(model: bytes) -> Encoder:
+    """An encoder for the content of a model file."""
+    return Encoder(read_vocabulary(model))
 
 
 def text_groups(texts: pa.Array) -> Iterator[list[str]]:
@@ -330,13 +325,14 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         content, common = shared.value
-        encoder = encoder_of(content)
+        encoder = worker_state(read_encoder, content)
         encoder.known.update(common)
         encoded = [ids for group in text_groups(texts) for ids in encoder.encode(group)]
         offsets = np.cumsum([0, *(len(p) // 4 for p in encoded)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
-    return docs.withColumn("piece_ids", encode(text_col))
+    # Else Spark would encode again for each use of the ids.
+    return docs.withColumn("piece_ids", encode.asNondeterministic()(text_col))
 
 
 def joinable(ids: pa.ListArray, spelling: pa.Array) -> pa.ListArray:
@@ -352,7 +348,7 @@ def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids")
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        vocabulary = vocabulary_of(shared.value)
+        vocabulary = worker_state(read_vocabulary, shared.value)
         spelling = [b""] * vocabulary.size
         for piece, i in vocabulary.pieces.items():
             spelling[i] = piece.replace(SPACE, " ").encode()

@@ -46,10 +46,18 @@ def add_months(ts: dt.datetime, months: int) -> dt.datetime:
 
 
 def add(ts: dt.datetime, iv: Interval, sign: int = 1) -> dt.datetime:
-    """``ts + sign * iv``: months, then days, then microseconds."""
+    """``ts + sign * iv``: months, then days, then microseconds.
+
+    A result outside the calendar's years 1 to 9999 becomes its first or last
+    moment, so that an age of 3000 years means everything older.
+    """
     months, days, micros = iv
-    out = add_months(ts, sign * months)
-    return out + dt.timedelta(days=sign * days, microseconds=sign * micros)
+    try:
+        out = add_months(ts, sign * months)
+        return out + dt.timedelta(days=sign * days, microseconds=sign * micros)
+    except (OverflowError, ValueError):
+        later = sign * (months * 31 + days + micros / 86_400_000_000) > 0
+        return dt.datetime.max if later else dt.datetime.min
 
 
 def cutoffs(as_of: dt.datetime, lower: str, upper: str) -> tuple[dt.datetime, dt.datetime]:

@@ -67,6 +67,7 @@ def build_openings(spark: SparkSession, folder: str, with_archive: bool = False)
         codec.openings_schema(),
         roots,
         f"{work}/tiers/{ARCHIVE_TIER}/{ARCHIVE_BUCKET}",
+        buckets=lambda server, bucket: f"{work}/tiers/{ARCHIVE_TIER}/{server}/{bucket}",
     ).create()
     table.workspace = work
     layout = catalog_layout(t.partition_catalog, SCHEMA_NAME, TABLE_NAME)

@@ -18,74 +18,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from tierline.functions import calendar as cal
 from tierline.functions.names import ARCHIVE_TIER, HOT_TIER
-from tierline.plans.managed import LayoutError, ManagedTable, Part, Plan
+from tierline.plans import planner
+from tierline.plans.managed import LayoutError, ManagedTable, Plan
+from tierline.plans.planner import Part, add_step, most, overlaps, whole_steps
 from tierline.plans.storage import remove_written
 
 
-# ------------------------------------------------------------- calendar math
-# Planning works on a handful of dates, computed on the driver with the same
-# rules as the column expressions (see tierline.functions.calendar).
-def _as_ts(d: dt.date | dt.datetime) -> dt.datetime:
-    return d if isinstance(d, dt.datetime) else dt.datetime(d.year, d.month, d.day)
-
-
-def step_points(start: dt.date, finish: dt.date, step: str) -> list[dt.date]:
-    """``start, start + step, ...`` up to ``finish`` by repeated addition; a step is at least a day."""
-    if add_step(start, step) <= start:
-        raise ValueError(f"a range can't be shorter than a day: {step!r}")
-    return [p.date() for p in cal.series(_as_ts(start), _as_ts(finish), step)]
-
-
-def add_step(start: dt.date, step: str) -> dt.date:
-    """``start + step`` (months first, then days)."""
-    iv = cal.parse(step)
-    if iv is None:
-        raise ValueError(f"invalid interval {step!r}")
-    return cal.add(_as_ts(start), iv).date()
-
-
-def whole_steps(start: dt.date, finish: dt.date, step: str) -> list[tuple[dt.date, dt.date]]:
-    """Ranges ``[p, p + step)`` from ``start`` with ``p + step <= finish``."""
-    pts = step_points(start, finish, step)
-    return list(zip(pts, pts[1:]))
-
-
-def window_cutoffs(as_of, lower: str, upper: str) -> tuple[dt.datetime, dt.datetime]:
-    """``(as_of - lower, as_of - upper)``."""
-    return cal.cutoffs(_as_ts(as_of), lower, upper)
-
-
-def grid(as_of, step: str, lower: str, upper: str) -> list[dt.datetime]:
-    """Grid points ``1990-01-01 + k * step`` with ``as_of - lower < p <= as_of - upper``."""
-    return cal.grid(_as_ts(as_of), step, lower, upper)
-
-
-def in_window(p: Part, older: dt.datetime, newer: dt.datetime) -> bool:
-    return p.start is not None and older <= _as_ts(p.start) < newer
-
-
-def _overlaps(a: tuple, b: tuple) -> bool:
-    return a[0] < b[1] and b[0] < a[1]
-
-
-def _created(table: ManagedTable, ranges: Sequence[tuple[dt.date, dt.date]]) -> dict[tuple, str]:
-    if not ranges:
-        return {}
-    targets = [Part(s, e, HOT_TIER) for s, e in ranges]
-    table.reroute(Plan(targets=targets, sources=[], keep_default=True))
+def _created(table: ManagedTable, targets: Sequence[Part]) -> dict[tuple, str]:
+    if targets:
+        table.reroute(Plan(targets=list(targets), sources=[], keep_default=True))
     return {p.key(): "created" for p in targets}
 
 
 # ------------------------------------------------------------------ creating
-def _most(limit: int | None) -> int:
-    """How many items a limit lets through; a negative one would drop from the wrong end."""
-    if limit is not None and limit < 0:
-        raise ValueError(f"a limit can't be negative: {limit}")
-    return limit or 0
-
-
 def create_ranges(table: ManagedTable, start: dt.date, end: dt.date, step: str, limit: int | None = 0) -> dict[tuple, str]:
     """Carve whole ``step`` ranges between ``start`` and ``end`` out of the default partition.
 
@@ -93,19 +39,12 @@ def create_ranges(table: ManagedTable, start: dt.date, end: dt.date, step: str,
     skipped, not trimmed.  The oldest ``limit`` of the rest are created; 0 or
     None creates all.
     """
-    existing = [p.range() for p in table.ranges()]
-    free = [c for c in whole_steps(start, end, step) if not any(_overlaps(c, r) for r in existing)]
-    if limit and limit > 0:
-        free = free[:limit]
-    return _created(table, free)
+    return _created(table, planner.free_ranges(table.ranges(), start, end, step, limit))
 
 
 def create_partitions(table: ManagedTable, as_of, step: str, lower: str, upper: str, limit: int | None = 0) -> dict[tuple, str]:
     """Create whole ranges across the policy window, from its first to its last grid point."""
-    points = grid(as_of, step, lower, upper)
-    if len(points) < 2:
-        return {}
-    return create_ranges(table, points[0].date(), points[-1].date(), step, limit)
+    return _created(table, list(planner.create(table.ranges(), as_of, step, lower, upper, limit).actions))
 
 
 def fill_gaps(table: ManagedTable, step: str) -> dict[tuple, str]:
@@ -115,7 +54,7 @@ def fill_gaps(table: ManagedTable, step: str) -> dict[tuple, str]:
     for a, b in zip(ranges, ranges[1:]):
         if a.end < b.start:
             new += whole_steps(a.end, b.start, step)
-    return _created(table, new)
+    return _created(table, [Part(start, end, HOT_TIER) for start, end in new])
 
 
 # ------------------------------------------------------------------- cutting
@@ -131,115 +70,72 @@ def split_partition(table: ManagedTable, probe: dt.date, at: dt.date) -> dict[tu
     return {p.key(): "split" for p in halves}
 
 
-def align_partitions(table: ManagedTable, as_of, step: str, lower: str, upper: str) -> dict[tuple, str]:
-    """Fit ranges to the grid inside a merge window, in one rewrite.
-
-    1. Buckets overlapping no range are created whole.
-    2. Every hole between consecutive ranges of the table gets one-day ranges.
-    3. Live ranges overlapping a bucket are cut at every grid point strictly inside them.
-    """
-    points = [p.date() for p in grid(as_of, step, lower, upper)]
-    buckets = list(zip(points, points[1:]))
-    ranges = table.ranges()
-    created = [b for b in buckets if not any(_overlaps(b, p.range()) for p in ranges)]
-    after = sorted([r.range() for r in ranges] + created)
-    for a, b in zip(after, after[1:]):
-        if a[1] < b[0]:
-            created += [
-                (a[1] + dt.timedelta(days=i), a[1] + dt.timedelta(days=i + 1)) for i in range((b[0] - a[1]).days)
-            ]
-    pieces, cut_sources = [], []
-    for p in ranges:
-        if p.archived or not any(_overlaps(b, p.range()) for b in buckets):
-            continue
-        inner = [g for g in points if p.start < g < p.end]
-        if inner:
-            cuts = [p.start] + inner + [p.end]
-            pieces += [Part(s, e, p.tier) for s, e in zip(cuts, cuts[1:])]
-            cut_sources.append(p)
-    if not created and not pieces:
-        return {}
-    targets = [Part(s, e, HOT_TIER) for s, e in created] + pieces
-    table.reroute(Plan(targets=targets, sources=cut_sources, keep_default=bool(created)))
-    actions = {Part(s, e, HOT_TIER).key(): "created" for s, e in created}
-    actions.update({p.key(): "split" for p in pieces})
-    return actions
+def _fit(table: ManagedTable, effect: planner.Effect, options: dict[str, str] | None = None) -> dict[tuple, str]:
+    """Write all new ranges of an effect at once, each row from where it lies now to where it ends up."""
+    if effect.actions:
+        before = table.ranges()
+        sources = [p for p in before if p not in effect.ranges]
+        # New ranges beyond the replaced ones take rows out of the default partition.
+        created = [p for p in effect.actions if not _covered(p, sources)]
+        plan = Plan(targets=list(effect.actions), sources=sources, keep_default=bool(created))
+        table.reroute(plan, rebalance=True, options=options)
+    return {p.key(): action for p, action in effect.actions.items()}
 
 
-# ------------------------------------------------------------------- merging
-def _tiles(members: Sequence[Part], lo: dt.date, hi: dt.date) -> bool:
-    spans = sorted(p.range() for p in members)
-    return bool(spans) and spans[0][0] == lo and spans[-1][1] == hi and all(
-        a[1] == b[0] for a, b in zip(spans, spans[1:])
-    )
+def _covered(part: Part, sources: Sequence[Part]) -> bool:
+    """Whether the sources hold every day of a range."""
+    reached = part.start
+    for p in sorted(sources):
+        if p.start <= reached < p.end:
+            reached = p.end
+    return reached >= part.end
 
 
-def _merge(table: ManagedTable, buckets: Sequence[tuple[tuple, list[Part]]], tier: str) -> dict[tuple, str]:
-    if not buckets:
-        return {}
-    targets = [Part(lo, hi, tier) for (lo, hi), _ in buckets]
-    sources = [m for _, members in buckets for m in members]
-    gaps = any(not _tiles(members, lo, hi) for (lo, hi), members in buckets)
-    table.reroute(Plan(targets=targets, sources=sources, keep_default=gaps), rebalance=True)
-    return {p.key(): "merged" for p in targets}
+def align_partitions(table: ManagedTable, as_of, step: str, lower: str, upper: str) -> dict[tuple, str]:
+    """Fit ranges to the grid inside a merge window, in one rewrite (see :func:`planner.align`)."""
+    return _fit(table, planner.align(table.ranges(), as_of, step, lower, upper))
 
 
+# ------------------------------------------------------------------- merging
 def merge_bucket(table: ManagedTable, start: dt.date, step: str, tier: str) -> dict[tuple, str]:
     """Replace every range inside ``[start, start + step)`` with that one range on ``tier``."""
     lo, hi = start, add_step(start, step)
     ranges = table.ranges()
-    if any(_overlaps(p.range(), (lo, hi)) and not (lo <= p.start and p.end <= hi) for p in ranges):
+    if any(overlaps(p.range(), (lo, hi)) and not (lo <= p.start and p.end <= hi) for p in ranges):
         raise LayoutError("a range straddles the bucket edge")
     members = [p for p in ranges if lo <= p.start and p.end <= hi]
     if not members or any(p.archived for p in members):
         return {}
     if len(members) == 1 and members[0].range() == (lo, hi) and members[0].tier == tier:
         return {}
-    return _merge(table, [((lo, hi), members)], tier)
-
-
-def merge_plan(table: ManagedTable, as_of, step: str, lower: str, upper: str, limit: int | None = 5) -> list[tuple[tuple, list[Part]]]:
-    """Buckets a merge would rewrite, with their members, on the current layout.
-
-    A bucket is fragmented when its members (ranges overlapping it) span
-    exactly the bucket and number more than one; buckets with an archived
-    member are skipped.  Members of fragmented buckets are sorted by start,
-    the first ``limit`` taken, and each bucket with a taken member is chosen.
-    """
-    points = [p.date() for p in grid(as_of, step, lower, upper)]
-    ranges = table.ranges()
-    fragmented = []
-    for lo, hi in zip(points, points[1:]):
-        members = [p for p in ranges if _overlaps(p.range(), (lo, hi))]
-        if len(members) < 2 or any(p.archived for p in members):
-            continue
-        if min(p.start for p in members) == lo and max(p.end for p in members) == hi:
-            fragmented.append(((lo, hi), members))
-    taken = sorted((m.start, bucket) for bucket, members in fragmented for m in members)
-    chosen = {bucket for _, bucket in taken[: _most(limit)]}
-    return [(b, m) for b, m in fragmented if b in chosen]
+    plan = merge_target((lo, hi), members, tier)
+    table.reroute(plan, rebalance=True)
+    return {p.key(): "merged" for p in plan.targets}
 
 
 def merge_target(bucket: tuple, members: Sequence[Part], tier: str) -> Plan:
     """The rewrite that merges one bucket's members into one range on ``tier``."""
-    lo, hi = bucket
-    return Plan(targets=[Part(lo, hi, tier)], sources=list(members), keep_default=not _tiles(members, lo, hi))
+    merged = Part(*bucket, tier)
+    return Plan(targets=[merged], sources=list(members), keep_default=not _covered(merged, members))
 
 
 def merge_partitions(
-    table: ManagedTable, as_of, step: str, lower: str, upper: str, tier: str, limit: int | None = 5
+    table: ManagedTable,
+    as_of,
+    step: str,
+    lower: str,
+    upper: str,
+    tier: str,
+    limit: int | None = 5,
+    options: dict[str, str] | None = None,
 ) -> dict[tuple, str]:
-    """Align to the grid, then merge fragmented buckets oldest first onto ``tier``.
+    """Align to the grid and merge fragmented buckets oldest first onto ``tier``, writing each row once.
 
-    The limit counts member ranges (see :func:`merge_plan`); a bucket that
-    already is one range stays, whatever its tier.
+    The limit counts member ranges (see :func:`planner.fragmented_buckets`); a
+    bucket that already is one range stays, whatever its tier.  New files are
+    written with ``options``, or as the table usually writes.
     """
-    actions = align_partitions(table, as_of, step, lower, upper)
-    merged = _merge(table, merge_plan(table, as_of, step, lower, upper, limit), tier)
-    live = {p.key() for p in table.layout()}
-    actions = {k: v for k, v in actions.items() if k in live}
-    actions.update(merged)
-    return actions
+    return _fit(table, planner.merge(table.ranges(), as_of, step, lower, upper, tier, limit), options)
 
 
 # -------------------------------------------------------------------- moving
@@ -253,26 +149,32 @@ def move_partition(table: ManagedTable, start: dt.date, tier: str, live_tiers: S
     return _move(table, [hit], tier)
 
 
-def _move(table: ManagedTable, parts: Sequence[Part], tier: str) -> dict[tuple, str]:
+def _move(
+    table: ManagedTable, parts: Sequence[Part], tier: str, options: dict[str, str] | None = None
+) -> dict[tuple, str]:
     if not parts:
         return {}
     targets = [Part(p.start, p.end, tier) for p in parts]
-    table.reroute(Plan(targets=targets, sources=list(parts)))
+    table.reroute(Plan(targets=targets, sources=list(parts)), options=options)
     return {p.key(): "moved" for p in targets}
 
 
 def move_partitions(
-    table: ManagedTable, as_of, lower: str, upper: str, tier: str, live_tiers: Sequence[str], limit: int | None = 5
+    table: ManagedTable,
+    as_of,
+    lower: str,
+    upper: str,
+    tier: str,
+    live_tiers: Sequence[str],
+    limit: int | None = 5,
+    options: dict[str, str] | None = None,
 ) -> dict[tuple, str]:
     """Move the oldest ``limit`` live ranges starting in the age window onto ``tier``, in one job."""
     if tier not in live_tiers:
         raise LayoutError(f"{tier!r} is not a live tablespace")
-    older, newer = window_cutoffs(as_of, lower, upper)
-    cands = [
-        p for p in table.ranges()
-        if not p.archived and p.tier != tier and p.tier in live_tiers and in_window(p, older, newer)
-    ]
-    return _move(table, sorted(cands, key=lambda p: p.start)[: _most(limit)], tier)
+    ranges = table.ranges()
+    moved = planner.move(ranges, as_of, lower, upper, tier, live_tiers, limit)
+    return _move(table, [p for p in ranges if p not in moved.ranges], tier, options)
 
 
 # ----------------------------------------------------------------- archiving
@@ -287,10 +189,10 @@ def unload_partition(table: ManagedTable, start: dt.date, counts: dict[tuple, in
     return _unload(table, [hit])
 
 
-def _unload(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, str]:
+def _unload(table: ManagedTable, parts: Sequence[Part], target: tuple[str, str] | None = None) -> dict[tuple, str]:
     actions = {}
     for p in parts:
-        folder, _ = table.write_archive(p)
+        folder, _ = table.write_archive(p, target)
         n_live, n_back, same = table.archive_matches(p, folder)
         if not same:
             remove_written(table.spark, table.written, folder)
@@ -302,15 +204,19 @@ def _unload(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, str]:
 
 def unload_candidates(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1) -> list[Part]:
     """Oldest non-empty live ranges starting in the age window, up to ``limit``."""
-    older, newer = window_cutoffs(as_of, lower, upper)
-    aged = [p for p in table.ranges() if not p.archived and in_window(p, older, newer)]
+    aged = [p for p in planner.aged(table.ranges(), as_of, lower, upper) if not p.archived]
     counts = table.count_map(aged) if aged else {}
-    return sorted((p for p in aged if counts.get(p.key())), key=lambda p: p.start)[: _most(limit)]
+    return [p for p in aged if counts.get(p.key())][: most(limit)]
 
 
-def unload_partitions(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1) -> dict[tuple, str]:
-    """Archive the oldest ``limit`` non-empty live ranges starting in the age window."""
-    return _unload(table, unload_candidates(table, as_of, lower, upper, limit))
+def unload_partitions(
+    table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 1, target: tuple[str, str] | None = None
+) -> dict[tuple, str]:
+    """Archive the oldest ``limit`` non-empty live ranges starting in the age window.
+
+    ``target`` names the server and bucket to archive to, if not the table's own.
+    """
+    return _unload(table, unload_candidates(table, as_of, lower, upper, limit), target)
 
 
 # ------------------------------------------------------------------ dropping
@@ -331,9 +237,7 @@ def _drop(table: ManagedTable, parts: Sequence[Part]) -> dict[tuple, int]:
 
 def delete_partitions(table: ManagedTable, as_of, lower: str, upper: str, limit: int | None = 5) -> dict[tuple, int]:
     """Retention: drop the oldest ``limit`` ranges (archived included) starting in the age window."""
-    older, newer = window_cutoffs(as_of, lower, upper)
-    cands = [p for p in table.ranges() if in_window(p, older, newer)]
-    return _drop(table, sorted(cands, key=lambda p: p.start)[: _most(limit)])
+    return _drop(table, planner.aged(table.ranges(), as_of, lower, upper)[: most(limit)])
 
 
 # ----------------------------------------------------------------- replacing

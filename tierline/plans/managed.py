@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 from tierline.functions.names import ARCHIVE_SUFFIX, ARCHIVE_TIER, HOT_TIER
 from tierline.operators.compare import multiset_counts
 from tierline.operators.intervals import assign_ranges
+from tierline.plans.planner import Part
 from tierline.plans.storage import WrittenPaths, list_files, remove_written
 from tierline.sources import archive as codec
 
@@ -53,26 +54,6 @@ class CountMismatch(RuntimeError):
     """Written rows differ from the rows read; nothing was published."""
 
 
-@dataclass(frozen=True, order=True)
-class Part:
-    """One partition: a range ``[start, end)`` (NULLs for the default) on a tier."""
-
-    start: dt.date | None
-    end: dt.date | None
-    tier: str
-    archived: bool = False
-
-    @property
-    def is_default(self) -> bool:
-        return self.start is None
-
-    def key(self) -> tuple:
-        return (self.start, self.end, self.tier)
-
-    def range(self) -> tuple:
-        return (self.start, self.end)
-
-
 @dataclass
 class Plan:
     """What one rewrite does: new ranges and the partitions their rows come from."""
@@ -136,6 +117,7 @@ class ManagedTable:
         tier_roots: dict[str, str],
         archive_root: str,
         writer_options: dict[str, str] | None = None,
+        buckets: Callable[[str, str], str] | None = None,
     ):
         self.spark = spark
         self.name = name
@@ -146,6 +128,8 @@ class ManagedTable:
         self.data_schema = data_schema
         self.tier_roots = {t: r.rstrip("/") for t, r in tier_roots.items()}
         self.archive_root = archive_root.rstrip("/")
+        # The root folder of an archive server's bucket; without it all archives share one root.
+        self.buckets = buckets
         self.writer_options = dict(writer_options or COLUMNAR_OPTIONS)
         self.written = WrittenPaths()
         self._locations: dict[tuple, str] = {}
@@ -158,8 +142,10 @@ class ManagedTable:
             raise LayoutError(f"no storage root for tier {tier!r}")
         return f"{self.tier_roots[tier]}/{self.schema_name}/{self.table_name}"
 
-    def archive_folder(self) -> str:
-        return f"{self.archive_root}/{self.schema_name}/{self.table_name}"
+    def archive_folder(self, target: tuple[str, str] | None = None) -> str:
+        """Where archives go, in the table's own bucket or that of a (server, bucket)."""
+        root = self.buckets(*target).rstrip("/") if target and self.buckets else self.archive_root
+        return f"{root}/{self.schema_name}/{self.table_name}"
 
     def create(self) -> ManagedTable:
         """Create the live and archive catalog tables (empty, default-less)."""
@@ -308,7 +294,9 @@ class ManagedTable:
         )
 
     # --------------------------------------------------------------- writing
-    def _write_live(self, rows: DataFrame, tier: str, job: str, rebalance: bool, span: tuple | None) -> str:
+    def _write_live(
+        self, rows: DataFrame, tier: str, job: str, rebalance: bool, span: tuple | None, options: dict[str, str] | None
+    ) -> str:
         folder = f"{self.table_folder(tier)}/{job}"
         out = rows.filter(F.col("tier") == tier)
         if span is not None:
@@ -318,7 +306,7 @@ class ManagedTable:
         if rebalance:
             out = out.hint("rebalance", *PART_COLS)
         self.written.add(folder)
-        out.write.mode("errorifexists").options(**self.writer_options).partitionBy(*PART_COLS).parquet(folder)
+        out.write.mode("errorifexists").options(**(options or self.writer_options)).partitionBy(*PART_COLS).parquet(folder)
         return folder
 
     def _written_count(self, folder: str) -> int:
@@ -329,7 +317,14 @@ class ManagedTable:
                 return 0
             raise
 
-    def stage(self, rows: DataFrame, targets: Sequence[Part], expected: int, rebalance: bool = False) -> dict[tuple, str]:
+    def stage(
+        self,
+        rows: DataFrame,
+        targets: Sequence[Part],
+        expected: int,
+        rebalance: bool = False,
+        options: dict[str, str] | None = None,
+    ) -> dict[tuple, str]:
         """Write ``rows`` (with partition columns set) into fresh job folders.
 
         Returns the folder of every target partition, written or empty.  Raises
@@ -342,7 +337,7 @@ class ManagedTable:
         for t in tiers:
             mine = [p for p in targets if p.tier == t]
             span = None if any(p.is_default for p in mine) else (min(p.start for p in mine), max(p.end for p in mine))
-            folders[t] = self._write_live(rows, t, job, rebalance, span)
+            folders[t] = self._write_live(rows, t, job, rebalance, span, options)
         written = sum(self._written_count(f) for f in folders.values())
         if written != expected:
             for f in folders.values():
@@ -370,7 +365,9 @@ class ManagedTable:
             if loc:
                 remove_written(self.spark, self.written, loc)
 
-    def stage_plan(self, plan: Plan, expected_extra: int = 0, rebalance: bool = False) -> tuple[dict[tuple, str], list[Part]]:
+    def stage_plan(
+        self, plan: Plan, expected_extra: int = 0, rebalance: bool = False, options: dict[str, str] | None = None
+    ) -> tuple[dict[tuple, str], list[Part]]:
         """Write the rows of ``plan.sources`` re-assigned to ``plan.targets``; nothing is published.
 
         Rows no target covers go to the default partition when
@@ -404,11 +401,37 @@ class ManagedTable:
             F.col("new_end").alias("part_end"),
             F.col("new_tier").alias("tier"),
         )
-        return self.stage(routed, targets, expected, rebalance=rebalance), sources
-
-    def reroute(self, plan: Plan, expected_extra: int = 0, rebalance: bool = False) -> dict[tuple, str]:
-        """Re-assign the rows of ``plan.sources`` to ``plan.targets`` in one job and publish."""
-        staged, sources = self.stage_plan(plan, expected_extra, rebalance)
+        return self.stage(routed, targets, expected, rebalance, options), sources
+
+    def default_holds(self, parts: Sequence[Part]) -> bool:
+        """Whether the default partition has a row that belongs in one of the ranges."""
+        spans: list[list[dt.date]] = []
+        for p in sorted(parts):
+            if spans and p.start <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], p.end)
+            else:
+                spans.append([p.start, p.end])
+        inside = F.lit(False)
+        for start, end in spans:
+            inside = inside | ((F.col(self.key) >= F.lit(start)) & (F.col(self.key) < F.lit(end)))
+        return not self.live_rows().filter(F.col("part_start").isNull() & inside).isEmpty()
+
+    def reroute(
+        self, plan: Plan, expected_extra: int = 0, rebalance: bool = False, options: dict[str, str] | None = None
+    ) -> dict[tuple, str]:
+        """Re-assign the rows of ``plan.sources`` to ``plan.targets`` in one job and publish.
+
+        The default partition is rewritten only if it has rows for the new
+        ranges; ranges that no row belongs in are registered without writing.
+        """
+        if plan.keep_default and not self.default_holds([p for p in plan.targets if not p.is_default]):
+            plan = Plan(plan.targets, plan.sources)
+            if not plan.sources:
+                job = self.new_job()
+                empty = {p.key(): f"{self.table_folder(p.tier)}/{job}/{_dir_name(p)}" for p in plan.targets}
+                self.publish(empty, [])
+                return empty
+        staged, sources = self.stage_plan(plan, expected_extra, rebalance, options)
         self.publish(staged, sources)
         return staged
 
@@ -473,13 +496,13 @@ class ManagedTable:
     def partition_name(self, p: Part) -> str:
         return f"{self.table_name}_prt_{p.start.strftime('%Y%m%d')}"
 
-    def new_archive_location(self, p: Part) -> str:
+    def new_archive_location(self, p: Part, target: tuple[str, str] | None = None) -> str:
         """A folder for one archive of a partition; one left by a stopped job is never in the way."""
-        return f"{self.archive_folder()}/{self.partition_name(p)}{ARCHIVE_SUFFIX}/{self.new_job()}"
+        return f"{self.archive_folder(target)}/{self.partition_name(p)}{ARCHIVE_SUFFIX}/{self.new_job()}"
 
-    def write_archive(self, p: Part) -> tuple[str, int]:
+    def write_archive(self, p: Part, target: tuple[str, str] | None = None) -> tuple[str, int]:
         """Write one live partition as gzip text into the archive store; returns (folder, rows)."""
-        folder = self.new_archive_location(p)
+        folder = self.new_archive_location(p, target)
         rows = self.live_rows().filter(part_filter([p]))
         self.written.add(folder)
         rows.select(codec.encode_line(self.data_schema).alias("line")).write.mode("errorifexists").option(

@@ -8,6 +8,9 @@ and no self-join, however many documents there are.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +54,30 @@ DEFAULT_LIMITS = {
 DEFAULT_S3_SERVER = "s3srv"
 DEFAULT_S3_BUCKET = "dp-partition"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+# Parquet codecs for the compression names that policies use.
+CODECS = {"zstd": "zstd", "zlib": "gzip", "quicklz": "snappy", "none": "uncompressed"}
+
+
+def policy_fields(op: dict) -> dict:
+    """An operation's fields as written, from its JSON text."""
+    return json.loads(op.get("element") or "{}")
+
+
+def writer_options(op: dict) -> dict[str, str] | None:
+    """Parquet writer options for the storage options that a merge or move names; None without any."""
+    settings = dict(re.findall(r"(\w+)\s*=\s*(\w+)", str(policy_fields(op).get("ddl_with_param") or "").lower()))
+    codec = CODECS.get(settings.get("compresstype", ""))
+    if codec is None:
+        return None
+    level = {"parquet.compression.codec.zstd.level": settings["compresslevel"]} if "compresslevel" in settings else {}
+    return {"compression": codec} | (level if codec == "zstd" else {})
+
+
+def archive_target(op: dict) -> tuple[str, str]:
+    """Server and bucket that an unload archives to."""
+    return op.get("s3_server_name") or DEFAULT_S3_SERVER, op.get("s3_bucket") or DEFAULT_S3_BUCKET
 
 
 def limit_value(raw: Column) -> Column:

@@ -34,10 +34,10 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 # line is split, so a comma after an escaped backslash still separates fields.
 _PAIR_MARK = "\\b"
 
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_INTEGER_TEXT = r"^[+-]?\d+$"
-_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_INTEGER_TEXT = r"^[+-]?\d+\z"
+_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def escape(text: Column) -> Column:

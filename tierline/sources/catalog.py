@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tierline.functions.names import archived_tier, catalog_tier
 
 TIMESTAMP_SUFFIX = "::timestamp without time zone"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def bound_literal(text: Column) -> Column:

@@ -49,15 +49,9 @@ def catalog_layout(catalog: DataFrame, schema_name: str, table_name: str) -> lis
     return [Part(r.s, r.e, r.t, r.t == ARCHIVE_TIER) for r in rows]
 
 
-def build_openings(spark: SparkSession, folder: str, with_archive: bool = False) -> tuple[ManagedTable, dict]:
-    """Create and load the managed ``retail.openings`` table; returns it and the load counts.
-
-    With ``with_archive`` the archived ranges hold the well-formed records of
-    ``archive_lines`` (repeated lines kept).
-    """
-    t = Tables(spark, folder)
+def openings_table(spark: SparkSession, tables: Tables) -> ManagedTable:
+    """The managed fact table, new and without any partition, in a workspace of its own."""
     work = new_workspace(spark, TABLE_NAME)
-    roots = {tier: f"{work}/tiers/{tier}" for tier in live_tiers(t)}
     table = ManagedTable(
         spark,
         unique_name(TABLE_NAME),
@@ -65,13 +59,27 @@ def build_openings(spark: SparkSession, folder: str, with_archive: bool = False)
         TABLE_NAME,
         KEY,
         codec.openings_schema(),
-        roots,
+        {tier: f"{work}/tiers/{tier}" for tier in live_tiers(tables)},
         f"{work}/tiers/{ARCHIVE_TIER}/{ARCHIVE_BUCKET}",
         buckets=lambda server, bucket: f"{work}/tiers/{ARCHIVE_TIER}/{server}/{bucket}",
     ).create()
     table.workspace = work
+    return table
+
+
+def build_openings(
+    spark: SparkSession, folder: str, with_archive: bool = False, rows: DataFrame | None = None
+) -> tuple[ManagedTable, dict]:
+    """Create and load the managed ``retail.openings`` table; returns it and the load counts.
+
+    With ``with_archive`` the archived ranges hold the well-formed records of
+    ``archive_lines`` (repeated lines kept).  ``rows`` are loaded instead of
+    all openings, if given.
+    """
+    t = Tables(spark, folder)
+    table = openings_table(spark, t)
     layout = catalog_layout(t.partition_catalog, SCHEMA_NAME, TABLE_NAME)
-    stats = table.load(t.openings, layout, quarantine_root=f"{work}/quarantine")
+    stats = table.load(t.openings if rows is None else rows, layout, quarantine_root=f"{table.workspace}/quarantine")
     if with_archive:
         seed_archives(table, t.archive_lines, layout)
     return table, stats

@@ -36,7 +36,7 @@ from tierline.functions.names import ARCHIVE_SUFFIX, ARCHIVE_TIER, HOT_TIER
 from tierline.operators.compare import multiset_counts
 from tierline.operators.intervals import assign_ranges
 from tierline.plans.planner import Part
-from tierline.plans.storage import WrittenPaths, list_files, remove_written
+from tierline.plans.storage import WrittenPaths, exists, list_files, mark, move_files, remove_written, subfolders
 from tierline.sources import archive as codec
 
 PART_COLS = ["part_start", "part_end", "tier"]
@@ -118,6 +118,7 @@ class ManagedTable:
         archive_root: str,
         writer_options: dict[str, str] | None = None,
         buckets: Callable[[str, str], str] | None = None,
+        written: WrittenPaths | None = None,
     ):
         self.spark = spark
         self.name = name
@@ -131,11 +132,28 @@ class ManagedTable:
         # The root folder of an archive server's bucket; without it all archives share one root.
         self.buckets = buckets
         self.writer_options = dict(writer_options or COLUMNAR_OPTIONS)
-        self.written = WrittenPaths()
+        # A run that opens the table more than once hands on what it wrote.
+        self.written = written or WrittenPaths()
         self._locations: dict[tuple, str] = {}
         # Rows of archives this object wrote and verified; archives never change.
         self._archive_counts: dict[tuple, int] = {}
 
+    def reopened(self) -> ManagedTable:
+        """The same table as another step of this run opens it: nothing known but its names and folders."""
+        return ManagedTable(
+            self.spark,
+            self.name,
+            self.schema_name,
+            self.table_name,
+            self.key,
+            self.data_schema,
+            self.tier_roots,
+            self.archive_root,
+            self.writer_options,
+            self.buckets,
+            self.written,
+        )
+
     # ----------------------------------------------------------------- setup
     def table_folder(self, tier: str) -> str:
         if tier not in self.tier_roots:
@@ -492,6 +510,48 @@ class ManagedTable:
             self._archive_counts[p.key()] = 0
         return {"input": n_input, "quarantined": n_quarantined, "loaded": n_input - n_quarantined}
 
+    def append(self, rows: DataFrame, batch: str, quarantine: str) -> dict[str, int]:
+        """Add a batch of rows to the partitions as they are; once, however often it is called.
+
+        Each row goes to the live range that covers its key, else to the
+        default partition; a row keyed into an archived range goes to the folder
+        ``quarantine``.  The batch is first written beside the table and
+        counted.  Then its files are moved into the partitions' folders.  A
+        call that finds the batch written only moves what an earlier one left,
+        so ``batch`` has to name the same rows each time.  No partition may
+        change while a batch is being added.
+        """
+        staged = f"{self.table_folder(HOT_TIER)}/appended/{batch}"
+        done = [a for a in subfolders(self.spark, staged) if exists(self.spark, f"{a}/_COUNTED")]
+        attempt = done[0] if done else self._write_batch(rows, f"{staged}/{self.new_job()}")
+        if self.default() is None:
+            self.register({Part(None, None, HOT_TIER).key(): f"{self.table_folder(HOT_TIER)}/{self.new_job()}/default"})
+        moved = {p: move_files(self.spark, f"{attempt}/{_dir_name(p)}", self.location(p)) for p in self.layout() if not p.archived}
+        archived = [f"{attempt}/{_dir_name(p)}" for p in self.layout() if p.archived]
+        n_aside = sum(move_files(self.spark, folder, quarantine) for folder in archived)
+        self.spark.catalog.refreshTable(self.name)
+        return {"files": sum(moved.values()), "files_set_aside": n_aside}
+
+    def _write_batch(self, rows: DataFrame, folder: str) -> str:
+        """Write a batch by partition, archived ones included, and mark it once its rows are counted."""
+        layout = [(p.start, p.end, p.tier) for p in self.ranges()]
+        ranges = self.spark.createDataFrame(layout, "new_start date, new_end date, new_tier string")
+        placed = assign_ranges(rows, self.key, ranges, "new_start", "new_end").select(
+            *[f.name for f in self.data_schema.fields],
+            F.col("new_start").alias("part_start"),
+            F.col("new_end").alias("part_end"),
+            F.coalesce("new_tier", F.lit(HOT_TIER)).alias("tier"),
+        )
+        expected = rows.count()
+        self.written.add(folder)
+        placed.hint("rebalance", *PART_COLS).write.options(**self.writer_options).partitionBy(*PART_COLS).parquet(folder)
+        written = self._written_count(folder)
+        if written != expected:
+            remove_written(self.spark, self.written, folder)
+            raise CountMismatch(f"wrote {written} rows, expected {expected}")
+        mark(self.spark, f"{folder}/_COUNTED")
+        return folder
+
     # -------------------------------------------------------------- archives
     def partition_name(self, p: Part) -> str:
         return f"{self.table_name}_prt_{p.start.strftime('%Y%m%d')}"

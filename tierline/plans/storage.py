@@ -41,6 +41,42 @@ def remove_written(spark: SparkSession, written: WrittenPaths, path: str) -> boo
     return bool(fs.delete(hadoop_path, True))
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under a folder, by name; none if it doesn't exist."""
+    folder, fs = _file_system(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file, fs = _file_system(spark, path)
+    return fs.exists(file)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file, fs = _file_system(spark, path)
+    fs.create(file).close()
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> int:
+    """Move a folder's data files into another one of the same store; those moved before are no longer there."""
+    folder, fs = _file_system(spark, source)
+    into, _ = _file_system(spark, target)
+    if not fs.exists(folder):
+        return 0
+    files = [s.getPath() for s in fs.listStatus(folder) if s.isFile() and s.getPath().getName()[0] not in "._"]
+    fs.mkdirs(into)
+    for file in files:
+        if not fs.rename(file, into):
+            raise OSError(f"could not move {file} to {target}")
+    return len(files)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every data file under ``root`` (path and length), listed by Spark without reading contents."""
     try:

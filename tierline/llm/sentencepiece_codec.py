@@ -37,7 +37,9 @@ DICTIONARY_CHARS = 60
 #: Longest unit that is merged together with others, one merge of each at a time.
 SHORT_UNIT = 100
 #: Bytes that remembered units may take in a worker; then only those in use stay.
-REMEMBERED_BYTES = 80 << 20
+REMEMBERED_BYTES = 48 << 20
+#: Ids that are decoded at once; a longer text is decoded alone.
+DECODED_IDS = 1 << 20
 #: Bits of a slot number in the table of merges, which is mostly empty.
 SLOT_BITS = 20
 #: Rank of neighbours that never merge.
@@ -342,6 +344,22 @@ def joinable(ids: pa.ListArray, spelling: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, spelling.take(ids.flatten()))
 
 
+def decoded_slices(ids: pa.ListArray, spelling: pa.Array) -> Iterator[pa.Array]:
+    """The text of each row's ids, for some rows after another."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    row = 0
+    while row < len(ids):
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + DECODED_IDS, "right")) - 1)
+        joined = pc.binary_join(joinable(ids[row:end], spelling), b"")
+        try:
+            text = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text has, such as half a character
+            text = pa.array([t.decode(errors="replace") for t in joined.to_pylist()], pa.string())
+        yield pc.utf8_slice_codeunits(text, 1)
+        row = end
+
+
 def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
     """Add ``decoded``, the text that piece ids stand for; null ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -353,12 +371,7 @@ def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids")
         for piece, i in vocabulary.pieces.items():
             spelling[i] = piece.replace(SPACE, " ").encode()
         spelling[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
-        joined = pc.binary_join(joinable(ids, pa.array(spelling)), b"")
-        try:
-            text = joined.cast(pa.string())
-        except pa.ArrowInvalid:  # ids that no text has, such as half a character
-            text = pa.array([row.decode(errors="replace") for row in joined.to_pylist()], pa.string())
-        return pc.utf8_slice_codeunits(text, 1)
+        return pa.concat_arrays([pa.array([], pa.string()), *decoded_slices(ids, pa.array(spelling))])
 
     return docs.withColumn("decoded", decode(ids_col))
 

@@ -74,9 +74,18 @@ def ascii_lower(text: Column) -> Column:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute a table once and keep it in the shared checkpoint folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute a table once and keep it in the shared checkpoint folder.
+
+    The shuffle files that led to it aren't needed any more.  Spark deletes
+    them once the JVM of its driver notices, which may take half an hour unless
+    asked to look.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    kept = df.checkpoint()
+    del df
+    spark.sparkContext._jvm.System.gc()
+    return kept
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -120,6 +120,15 @@ def unload_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.report(lifecycle.unload_partitions(table, RUN_TIME, "7 year", "5 year", 2))
 
 
+def restore_partition_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived year 2017 back on warm, with the rows that came too late for its archive."""
+    table, _ = build_openings(spark, folder, with_archive=True)
+    tiers = live_tiers(Tables(spark, folder))
+    late = spark.read.schema(table.data_schema).parquet(f"{table.workspace}/quarantine/*")
+    aside = f"{table.workspace}/unreadable"
+    return table.report(lifecycle.restore_partition(table, date("2017-01-01"), "warm", tiers, late, aside))
+
+
 def delete_partition_job(spark: SparkSession, folder: str) -> DataFrame:
     """The range holding 2018-06-15 dropped with its rows."""
     table, _ = build_openings(spark, folder)

@@ -16,13 +16,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.names import ARCHIVE_TIER, HOT_TIER
 from tierline.plans import planner
-from tierline.plans.managed import LayoutError, ManagedTable, Plan
+from tierline.plans.managed import LayoutError, ManagedTable, Plan, part_filter
 from tierline.plans.planner import Part, add_step, most, overlaps, whole_steps
 from tierline.plans.storage import remove_written
+from tierline.sources import archive as codec
 
 
 def _created(table: ManagedTable, targets: Sequence[Part]) -> dict[tuple, str]:
@@ -219,6 +221,40 @@ def unload_partitions(
     return _unload(table, unload_candidates(table, as_of, lower, upper, limit), target)
 
 
+def restore_partition(
+    table: ManagedTable, start: dt.date, tier: str, live_tiers: Sequence[str], late: DataFrame, quarantine: str
+) -> dict[tuple, str]:
+    """Bring the archived range starting on ``start`` back to a live tier.
+
+    It then holds its archived records and those of ``late``, rows set aside
+    earlier, that are keyed into it.  Records keyed elsewhere and lines that
+    can't be read are written to the folder ``quarantine``.  The live copy is
+    counted before the archive is detached; without such a range nothing changes.
+    """
+    if tier not in live_tiers:
+        raise LayoutError(f"{tier!r} is not a live tablespace")
+    hit = next((p for p in table.ranges() if p.start == start and p.archived), None)
+    if hit is None:
+        return {}
+    live = Part(hit.start, hit.end, tier)
+    lines = table.spark.table(table.archive_name).filter(part_filter([hit]))
+    records = codec.decode_lines(lines, table.data_schema, keep=["line"])
+    inside = F.coalesce((F.col(table.key) >= F.lit(hit.start)) & (F.col(table.key) < F.lit(hit.end)), F.lit(False))
+    fits = F.col("_reason").isNull() & inside
+    rows = records.filter(fits).drop("_reason", "line").unionByName(late.filter(inside))
+    back = rows.select(
+        *[f.name for f in table.data_schema.fields],
+        F.lit(live.start).alias("part_start"),
+        F.lit(live.end).alias("part_end"),
+        F.lit(tier).alias("tier"),
+    )
+    staged = table.stage(back, [live], rows.count())
+    records.filter(~fits).select("line").write.mode("errorifexists").text(quarantine)
+    table.publish(staged, [])
+    table.drop([hit])
+    return {live.key(): "restored"}
+
+
 # ------------------------------------------------------------------ dropping
 def delete_partition(table: ManagedTable, day: dt.date) -> dict[tuple, int]:
     """Drop the range containing ``day`` with all its rows; returns rows removed per range."""

@@ -313,9 +313,13 @@ def text_groups(texts: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: bytes, text_col: str = "text", decoded_col: str | None = None
+) -> DataFrame:
     """Add ``piece_ids``, the vocabulary ids of each whole text.
 
+    ``decoded_col``, if given, gets the text that the ids decode to.
+
     ``model`` is the content of the model file.  A null or empty text has no
     pieces; an existing column ``piece_ids`` is replaced.
     """
@@ -324,17 +328,27 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     dictionary = {row["unit"][1:]: packed(vocabulary, row["pieces"]) for row in known}
     shared = docs.sparkSession.sparkContext.broadcast((model, dictionary))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("piece_ids array<int>, decoded string")
     def encode(texts: pa.Array) -> pa.Array:
         content, common = shared.value
         encoder = worker_state(read_encoder, content)
         encoder.known.update(common)
-        encoded = [ids for group in text_groups(texts) for ids in encoder.encode(group)]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in encoded)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        groups, sizes = [], [0]
+        for group in text_groups(texts):
+            encoded = encoder.encode(group)
+            sizes += [len(ids) // 4 for ids in encoded]
+            groups.append(b"".join(encoded))
+        numbers = np.frombuffer(b"".join(groups), "<i4")
+        del groups
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(numbers))
+        back = decoded_texts(ids, encoder.vocabulary) if decoded_col else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, back], names=["piece_ids", "decoded"])
 
     # Else Spark would encode again for each use of the ids.
-    return docs.withColumn("piece_ids", encode.asNondeterministic()(text_col))
+    encoded = encode.asNondeterministic()(text_col)
+    new = {"piece_ids": "piece_ids"} | ({decoded_col: "decoded"} if decoded_col else {})
+    rows = docs.select(F.struct(*(c for c in docs.columns if c not in new)).alias("row"), encoded.alias("encoded"))
+    return rows.select("row.*", *(F.col(f"encoded.{field}").alias(name) for name, field in new.items()))
 
 
 def joinable(ids: pa.ListArray, spelling: pa.Array) -> pa.ListArray:
@@ -360,18 +374,22 @@ def decoded_slices(ids: pa.ListArray, spelling: pa.Array) -> Iterator[pa.Array]:
         row = end
 
 
+def decoded_texts(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each row's ids."""
+    spelling = [b""] * vocabulary.size
+    for piece, i in vocabulary.pieces.items():
+        spelling[i] = piece.replace(SPACE, " ").encode()
+    spelling[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
+    return pa.concat_arrays([pa.array([], pa.string()), *decoded_slices(ids, pa.array(spelling))])
+
+
 def decode_documents(docs: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
     """Add ``decoded``, the text that piece ids stand for; null ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        vocabulary = worker_state(read_vocabulary, shared.value)
-        spelling = [b""] * vocabulary.size
-        for piece, i in vocabulary.pieces.items():
-            spelling[i] = piece.replace(SPACE, " ").encode()
-        spelling[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
-        return pa.concat_arrays([pa.array([], pa.string()), *decoded_slices(ids, pa.array(spelling))])
+        return decoded_texts(ids, worker_state(read_vocabulary, shared.value))
 
     return docs.withColumn("decoded", decode(ids_col))
 
@@ -385,7 +403,6 @@ def read_model(name: str) -> bytes:
 def document_pieces(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Vocabulary ids of every document, and whether they decode to its text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    content = read_model(model)
-    decoded = decode_documents(encode_documents(docs, content), content)
+    decoded = encode_documents(docs, read_model(model), decoded_col="decoded")
     same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("restored"))

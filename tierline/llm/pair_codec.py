@@ -68,6 +68,7 @@ class PairVocabulary:
         self.beside: dict[tuple[int, int], bool] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.packed = {i: i.to_bytes(4, "little") for i in [*self.tokens, *self.added.values()]}
+        self.texts = token_texts(definition)
         self.codes: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.held = 0
@@ -210,25 +211,33 @@ def decode(ids: bytes, tokens: pa.Array) -> str:
     return b"".join(part.buffers()[2].to_pybytes() for part in parts).decode(errors="replace")
 
 
-def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """Add each whole text's ids as packed 32-bit numbers, without any added begin or end.
 
     ``definition`` is the text of a byte-level tokenizer file; its size doesn't
     depend on the data.  The strings of its added tokens inside a text get
     those tokens' ids.  Null and empty texts have no ids; repeated rows are
     encoded alike, an empty table stays empty, and an existing column of that
-    name is replaced.  Memory is bounded but for texts without any white space,
-    which are encoded as one piece.
+    name is replaced.  ``decoded_col``, if given, gets the text that the ids
+    decode to, to see what a model will read.  Memory is bounded but for texts
+    without any white space, which are encoded as one piece.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("ids binary, decoded string")
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = worker_state(PairVocabulary, shared.value)
-        return pa.array(vocabulary.encode(text.as_py() or "" for text in texts), pa.binary())
+        ids = pa.array(vocabulary.encode(text.as_py() or "" for text in texts), pa.binary())
+        back = (decode(row.as_py(), vocabulary.texts) if decoded_col else None for row in ids)
+        return pa.StructArray.from_arrays([ids, pa.array(back, pa.string())], names=["ids", "decoded"])
 
     # Else Spark would encode again for each use of the ids.
-    return docs.withColumn(ids_col, encode.asNondeterministic()(text_col))
+    encoded = encode.asNondeterministic()(text_col)
+    new = {ids_col: "ids"} | ({decoded_col: "decoded"} if decoded_col else {})
+    rows = docs.select(F.struct(*(c for c in docs.columns if c not in new)).alias("row"), encoded.alias("encoded"))
+    return rows.select("row.*", *(F.col(f"encoded.{field}").alias(name) for name, field in new.items()))
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -248,8 +257,7 @@ def document_token_ids(spark: SparkSession, folder: str, tokenizer: str = "byte_
     with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as file:
         definition = file.read()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, definition).drop("text"), definition)
-    return decoded.select(
+    return encode_texts(docs, definition, decoded_col="decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

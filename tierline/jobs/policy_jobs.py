@@ -23,17 +23,27 @@ def policy_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return policy.policy_windows(Tables(spark, folder).policy_docs, RUN_TIME)
 
 
-def earliest_row_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each table's policy creates ranges back to its earliest row, live or archived."""
-    t = Tables(spark, folder)
+def row_keys(t: Tables) -> DataFrame:
+    """Table and partition key of every row of every managed table, live or archived."""
     fact = (F.lit(SCHEMA_NAME).alias("schema_name"), F.lit(TABLE_NAME).alias("table_name"))
     opened = F.col(KEY).cast("timestamp_ntz").alias("key")
     is_fact = (F.col("schema_name") == SCHEMA_NAME) & (F.col("table_name") == TABLE_NAME)
     others = t.table_rows.where(~is_fact).select("schema_name", "table_name", F.col("key_value").alias("key"))
     archived = read_archive_lines(t.archive_lines).select(*fact, opened)
-    keys = others.unionByName(t.openings.select(*fact, opened)).unionByName(archived)
+    return others.unionByName(t.openings.select(*fact, opened)).unionByName(archived)
+
+
+def earliest_row_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each table's policy creates ranges back to its earliest row, live or archived."""
+    t = Tables(spark, folder)
     chosen = coverage.latest_passing_documents(t.managed_tables, t.policy_docs, RUN_TIME)
-    return coverage.earliest_row_coverage(chosen, t.policy_docs, t.partition_catalog, keys, RUN_TIME)
+    return coverage.earliest_row_coverage(chosen, t.policy_docs, t.partition_catalog, row_keys(t), RUN_TIME)
+
+
+def suggest_layout_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The finest ranges without an empty one for each managed table and year, next to its present layout."""
+    t = Tables(spark, folder)
+    return coverage.suggest_layout(t.managed_tables, t.partition_catalog, row_keys(t), RUN_TIME)
 
 
 def date_functions_job(spark: SparkSession, folder: str) -> DataFrame:

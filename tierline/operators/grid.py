@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierline.operators.intervals import overlap_left_join, overlap_pairs, overlap_anti_join
 from tierline.operators.policy import CREATE, _windows, merge_buckets
 from tierline.functions.intervals import parse_interval
+from tierline.functions.names import ARCHIVE_TIER
 from tierline.functions.periods import series, whole_steps
 from tierline.sources.catalog import readable_ranges
 
@@ -27,6 +28,7 @@ def _partitions(catalog: DataFrame) -> DataFrame:
         "part_start",
         "part_end",
         "partitiontablespace",
+        (F.col("archive_tier") == ARCHIVE_TIER).alias("archived"),
     )
 
 
@@ -59,6 +61,11 @@ def bucket_members(docs: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
 
 def bucket_status(docs: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
     """Each merge bucket classed as missing, misaligned, fragmented or exact."""
+    return judged_buckets(docs, catalog, as_of).drop("schema_name", "table_name", "has_archive")
+
+
+def judged_buckets(docs: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
+    """Merge buckets with their status, their table and whether a member is archived."""
     buckets = merge_buckets(docs, as_of)
     members = overlap_pairs(
         buckets, _partitions(catalog), _TABLE_KEYS, ("lower_bound", "upper_bound"), ("part_start", "part_end")
@@ -67,6 +74,7 @@ def bucket_status(docs: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("n_members"),
         F.min("part_start").alias("env_start"),
         F.max("part_end").alias("env_end"),
+        F.bool_or("archived").alias("has_archive"),
     )
     joined = buckets.join(stats, BUCKET, "left")
     n = F.coalesce(F.col("n_members"), F.lit(0)).cast("bigint")
@@ -77,7 +85,16 @@ def bucket_status(docs: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
         .when(n >= 2, F.lit("fragmented"))
         .otherwise(F.lit("exact"))
     )
-    return joined.select(*BUCKET, "lower_bound", "upper_bound", status.alias("status"), n.alias("n_members"))
+    return joined.select(
+        *BUCKET,
+        "lower_bound",
+        "upper_bound",
+        status.alias("status"),
+        n.alias("n_members"),
+        "schema_name",
+        "table_name",
+        F.coalesce("has_archive", F.lit(False)).alias("has_archive"),
+    )
 
 
 def distinct_buckets(docs: DataFrame, catalog: DataFrame, as_of) -> DataFrame:

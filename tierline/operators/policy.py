@@ -199,9 +199,12 @@ def numeric_functions(docs: DataFrame) -> DataFrame:
 
 
 def json_functions(docs: DataFrame) -> DataFrame:
-    """Each operation object re-serialised as JSON, with its operation name."""
-    ops = parse_documents(docs).filter("is_array").select("doc_id", F.inline("ops"))
-    return ops.select("doc_id", "op_id", "operation", "element")
+    """Each element of a document's array as JSON text, with its operation name."""
+    elements = F.try_parse_json("operations").try_cast("array<variant>")
+    ops = parse_documents(docs).filter("is_array").select("doc_id", elements.alias("elements"), F.inline("ops"))
+    # A text parsed as an array of strings loses the quotes of elements that are strings.
+    as_json = F.coalesce(F.to_json(F.get("elements", F.col("op_id") - 1)), "element")
+    return ops.select("doc_id", "op_id", "operation", as_json.alias("element"))
 
 
 def array_ordinal(docs: DataFrame) -> DataFrame:
@@ -337,7 +340,7 @@ def create_merge_coverage(docs: DataFrame, as_of) -> DataFrame:
         F.array().cast("array<struct<gap_start:timestamp_ntz,gap_end:timestamp_ntz>>").alias("gaps"),
     )
     folded = F.aggregate(
-        F.slice(spans, 2, 1_000_000_000),
+        F.slice(spans, 2, F.size(spans)),
         seed,
         lambda acc, w: F.struct(
             F.greatest(acc["reach"], w["hi"]).alias("reach"),

@@ -7,7 +7,8 @@ table's catalog layout as it stands:
 
 * create: whole grid steps of the window that overlap no range (``create``);
 * merge: grid buckets with no range (``create_bucket``), misaligned ones
-  (``align``) and fragmented ones chosen within the member limit (``merge``);
+  (``align``) and fragmented ones chosen within the member limit (``merge``),
+  except those with an archived member, which a run leaves as they are;
 * move, unload, delete: ranges whose start lies in the age window, oldest
   first up to the limit; unload skips empty ranges (by the file listing) and
   archived ones, move skips ranges already on the target or not live.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.operators.audits import partition_inventory, target_audit
-from tierline.operators.grid import bucket_status, create_candidates, interval_anti_join
+from tierline.operators.grid import create_candidates, interval_anti_join, judged_buckets
 from tierline.operators.policy import DELETE, MERGE, MOVE, UNLOAD, _windows, document_windows, policy_audit
 from tierline.session import shared_folder
 from tierline.sources.catalog import typed_catalog
@@ -84,15 +85,15 @@ def lifecycle_plan(
     creates = free.join(limits, ["doc_id", "op_id"]).withColumnRenamed("cand_start", "part_start").withColumnRenamed(
         "cand_end", "part_end"
     ).withColumn("partitionname", F.lit(""))
-    creates = _oldest(creates, F.when(F.coalesce("limit_operations", F.lit(0)) > 0, F.col("limit_operations")).otherwise(F.lit(1 << 30)))
+    unlimited = F.coalesce("limit_operations", F.lit(0)) <= 0
+    creates = creates.where(unlimited).unionByName(_oldest(creates.where(~unlimited), F.col("limit_operations")))
     out = out.unionByName(creates.select(*COLUMNS[:4], "operation", "part_start", "part_end", F.lit("create").alias("action")))
 
     # Merges: bucket status against the current layout.
-    status = bucket_status(ok_docs, catalog, as_of).join(
-        wins.filter(F.col("operation") == MERGE).select("doc_id", "op_id", "schema_name", "table_name", "limit_operations"),
-        ["doc_id", "op_id"],
+    status = judged_buckets(ok_docs, catalog, as_of).join(
+        wins.filter(F.col("operation") == MERGE).select("doc_id", "op_id", "limit_operations"), ["doc_id", "op_id"]
     )
-    frag = status.filter(F.col("status") == "fragmented")
+    frag = status.filter("status = 'fragmented' AND NOT has_archive")
     w = Window.partitionBy("doc_id", "op_id").orderBy("lower_bound")
     frag = frag.withColumn("_before", F.coalesce(F.sum("n_members").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     chosen = frag.filter(F.col("_before") < _effective_limit(MERGE)).withColumn("action", F.lit("merge"))

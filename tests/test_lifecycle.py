@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StructField, StructType
 
+from tierline.operators.tables import placement_check
 from tierline.plans import lifecycle, policy_run
-from tierline.plans.managed import ManagedTable, Part
+from tierline.plans.managed import CountMismatch, LayoutError, ManagedTable, Part
 from tierline.session import unique_name
 
 AS_OF = dt.datetime(2022, 11, 4, 12, 0)
@@ -199,3 +200,40 @@ def test_split_moves_and_replaces_keep_the_other_ranges(spark, days):
     part = t.ranges()[0]
     lifecycle.replace_partition(t, part, days.where("date = DATE '2020-01-07'"))
     assert counts(t)[part.range()] == 1 and t.rows().count() == days.count() - 30
+
+
+def test_bucket_becomes_one_range(spark, days):
+    halves = [(D(2022, 1, 1), D(2022, 1, 16)), (D(2022, 1, 20), D(2022, 2, 1)), (D(2022, 2, 20), D(2022, 3, 5))]
+    t = make(spark, days, halves)
+    assert lifecycle.merge_bucket(t, D(2022, 1, 1), "1 month", "warm") == {(D(2022, 1, 1), D(2022, 2, 1), "warm"): "merged"}
+    # The days between the halves come out of the default partition.
+    assert counts(t)[(D(2022, 1, 1), D(2022, 2, 1))] == 31 and same_rows(t, days)
+    assert lifecycle.merge_bucket(t, D(2022, 1, 1), "1 month", "warm") == {}
+    assert lifecycle.merge_bucket(t, D(2021, 1, 1), "1 month", "warm") == {}
+    with pytest.raises(LayoutError):
+        lifecycle.merge_bucket(t, D(2022, 2, 1), "1 month", "warm")
+    assert len(layout(t)) == 2 and same_rows(t, days)
+
+
+def test_scan_of_a_key_range_reads_archives(spark, days):
+    t = make(spark, days, [(D(2020, 1, 1), D(2020, 2, 1)), (D(2020, 2, 1), D(2020, 3, 1))])
+    lifecycle.unload_partition(t, D(2020, 1, 1))
+    rows = t.rows(key_range=(D(2019, 12, 30), D(2020, 2, 3)), with_source=True).collect()
+    got = {(r.date, r.amt, r.source) for r in rows}
+    assert len(rows) == len(got) == 35
+    assert {d.month for d, _, source in got if source == "archive"} == {1}
+    assert {d.month for d, _, source in got if source == "live"} == {12, 2}
+
+
+def test_misplaced_rows_are_found(spark, days):
+    t = make(spark, days, [(D(2020, 1, 1), D(2020, 2, 1)), (D(2020, 2, 1), D(2020, 3, 1)), (D(2030, 1, 1), D(2031, 1, 1))])
+    found = {r.part_start: (r.n_rows, r.n_misplaced) for r in placement_check(t).collect()}
+    rest = days.count() - 60
+    assert found == {D(2020, 1, 1): (31, 0), D(2020, 2, 1): (29, 0), D(2030, 1, 1): (0, 0), None: (rest, 0)}
+    # Rows made up to lie in the wrong partition: a range refuses them, the default doesn't.
+    strays = spark.createDataFrame([(1, D(2020, 2, 2), None), (2, None, None), (3, D(2020, 1, 31), None)], SCHEMA)
+    with pytest.raises(CountMismatch):
+        lifecycle.replace_partition(t, t.ranges()[0], strays)
+    lifecycle.replace_partition(t, t.default(), strays)
+    found = {r.part_start: (r.n_rows, r.n_misplaced) for r in placement_check(t).collect()}
+    assert found == {D(2020, 1, 1): (31, 0), D(2020, 2, 1): (29, 0), D(2030, 1, 1): (0, 0), None: (3, 2)}

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.jobs import RUN_TIME
-from tierline.jobs.tables import build_openings, date, live_tiers
-from tierline.plans import lifecycle
+from tierline.jobs.tables import build_openings, date, live_tiers, set_aside_lines
+from tierline.plans import erasure, lifecycle
 from tierline.plans.managed import PART_COLS, Part, part_filter
+from tierline.plans.storage import subfolders
 from tierline.sources.tables import Tables
 
 
@@ -129,6 +130,14 @@ def restore_partition_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.report(lifecycle.restore_partition(table, date("2017-01-01"), "warm", tiers, late, aside))
 
 
+def erase_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the most frequent barcode erased from all tiers, archives and set-aside rows."""
+    table, _ = build_openings(spark, folder, with_archive=True)
+    unread = set_aside_lines(table, Tables(spark, folder).archive_lines)
+    late = subfolders(spark, f"{table.workspace}/quarantine")
+    return erasure.erase_rows(table, "barcode", "2900000000015", late, [unread])
+
+
 def delete_partition_job(spark: SparkSession, folder: str) -> DataFrame:
     """The range holding 2018-06-15 dropped with its rows."""
     table, _ = build_openings(spark, folder)
@@ -286,3 +295,24 @@ SELECT count(*) AS n_rows, CAST(sum(amt) AS DECIMAL(20,2)) AS amt_sum, count(DIS
        max(created_dttm) AS max_created
 FROM live WHERE opened_date >= DATE '2024-05-01' AND opened_date < DATE '2024-06-01'
 """
+
+# DuckDB SQL stating the rows of the ranges inside the first quarter of 2023.
+UNION_PARTITIONS_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT opening_id, opened_date, amt, part_start, part_end
+FROM live WHERE part_start >= DATE '2023-01-01' AND part_end <= DATE '2023-04-01'
+"""
+
+# DuckDB SQL stating why rows sit in the default partition.
+DEFAULT_PARTITION_PROFILE_SQL = f"""
+WITH {_ROUTED_SQL}
+SELECT CASE WHEN opened_date IS NULL THEN 'null_key'
+            WHEN opened_date < (SELECT min(part_start) FROM layout) THEN 'before_first'
+            WHEN opened_date >= (SELECT max(part_end) FROM layout) THEN 'after_last'
+            ELSE 'gap' END AS reason,
+       year(opened_date) AS key_year,
+       count(*) AS n_rows,
+       count(*) FILTER (created_dttm >= opened_date + INTERVAL 30 DAY) AS n_late
+FROM live WHERE part_start IS NULL
+GROUP BY ALL
+"""

@@ -99,5 +99,16 @@ def seed_archives(table: ManagedTable, lines: DataFrame, layout: list[Part]) ->
             table.seed_archive(p, checked.filter(F.col("_reason").isNull()).select("line"))
 
 
+def set_aside_lines(table: ManagedTable, lines: DataFrame) -> str:
+    """Write the archive lines that no archived range took: unreadable ones and those of other folders."""
+    homes = [f"/{table.partition_name(p)}_ext_s3/" for p in table.ranges() if p.archived]
+    at_home = F.exists(F.array(*map(F.lit, homes)), F.col("archive_path").contains) if homes else F.lit(False)
+    decoded = codec.decode_lines(lines, table.data_schema, keep=["line", "archive_path"])
+    folder = f"{table.workspace}/unreadable/{table.new_job()}"
+    table.written.add(folder)
+    decoded.filter(F.col("_reason").isNotNull() | ~at_home).select("line").write.text(folder)
+    return folder
+
+
 def date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)

@@ -592,13 +592,22 @@ class ManagedTable:
         self.spark.sql(f"ALTER TABLE {self.archive_name} ADD IF NOT EXISTS {_spec_sql(archived)} LOCATION '{folder}'")
         self.publish({}, [p])
 
-    def seed_archive(self, p: Part, lines: DataFrame) -> None:
-        """Fill an archived range with existing archive text lines (column ``line``)."""
-        folder = self.new_archive_location(p)
+    def seed_archive(self, p: Part, lines: DataFrame, expected: int | None = None) -> None:
+        """Give an archived range other text lines (column ``line``), beside its present ones in the same bucket.
+
+        With ``expected`` the archive stays as it is unless so many lines were written.
+        """
+        old = self.location(p)
+        folder = f"{old.rsplit('/', 1)[0]}/{self.new_job()}"
         self.written.add(folder)
         lines.select("line").write.mode("errorifexists").option("compression", "gzip").text(folder)
+        n_lines = self.spark.read.text(folder).count()
+        if expected not in (None, n_lines):
+            remove_written(self.spark, self.written, folder)
+            raise CountMismatch(f"wrote {n_lines} archive lines, expected {expected}")
         self.spark.sql(f"ALTER TABLE {self.archive_name} {_spec_sql(p)} SET LOCATION '{folder}'")
-        self._archive_counts[p.key()] = self.spark.read.text(folder).count()
+        self._archive_counts[p.key()] = n_lines
+        remove_written(self.spark, self.written, old)
 
     # -------------------------------------------------------------- dropping
     def drop(self, parts: Sequence[Part]) -> None:

@@ -81,6 +81,18 @@ def test_repeated_lines(spark):
     assert got[900] == (None, 0) and got[902] == (" \n\t", 0) and got[905] == ("", 1)
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    """Also with columns named like those that the operator adds on its way."""
+    schema = "doc_id long, text string, _id int, _lines int, removed int, Lines int, version int, matched int"
+    rows = [(1, "one two\nthree four"), (2, "one two\nonly here"), (2, "alone\nthree four"), (2, "alone\nthree four"), (None, "one two")]
+    docs = spark.createDataFrame([(*r, n, n, n, n, n, n) for n, r in enumerate(rows)], schema)
+    result = drop_repeated_lines(docs)
+    assert result.columns == [*docs.columns, "n_lines_removed"]
+    got = {tuple(r)[2:8]: (r.text, r.n_lines_removed) for r in result.collect()}
+    texts = [("three four", 1), ("only here", 1), ("alone", 1), ("alone", 1), ("one two", 0)]
+    assert got == {(n,) * 6: t for n, t in enumerate(texts)}
+
+
 def test_near_lines_leave_one(spark):
     words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
     near = [*words[:200], "other", *words[201:]]

@@ -48,6 +48,14 @@ def test_language_of_odd_texts(spark):
     assert {x.lang_pred for x in empty.collect()} == {"und"}
 
 
+def test_language_keeps_other_columns(spark):
+    docs = spark.createDataFrame([(1, "some words", "en", 3, 4)], "doc_id long, text string, lang string, _language int, Found int")
+    got = predict_language(docs, fit_language_model(docs, "doc_id", "text", "lang"))
+    assert tuple(got.first())[:6] == (1, "some words", "en", 3, 4, "en")
+    assert got.columns == [*docs.columns, "lang_pred", "score"]
+    assert predict_language(docs.limit(0), fit_language_model(docs, "doc_id", "text", "lang")).count() == 0
+
+
 def test_base_spans_equal_plain_patterns():
     def plain(text):
         for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):

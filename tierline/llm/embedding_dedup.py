@@ -101,6 +101,7 @@ def link_embeddings(
     Returns vec_id, n_links, component_id and kept for each row.  A vector that
     is null, zero, or has null or non-finite components links with nothing, as
     do vectors of different lengths.  An empty table gives an empty result.
+    Ids have to be unique: vectors that share one count as one node of links.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))

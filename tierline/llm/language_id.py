@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.text import free_name
+
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 15
 #: N-gram lengths, in characters.
@@ -110,6 +112,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when no language was learned.  Columns of these names are replaced.
+    Repeated rows are predicted each by itself; an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang string, score double"
@@ -130,8 +133,9 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     predict = predict.asNondeterministic()
     spoken = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("_language", predict(spoken)).select(
-        *kept, F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, predict(spoken)).select(
+        *kept, F.col(f"{found}.lang").alias("lang_pred"), F.col(f"{found}.score").alias("score")
     )
 
 

@@ -96,7 +96,7 @@ def group_near_duplicates(
     bits; copies share one fingerprint and are linked through it alone.
     Returns doc_id, fingerprint (16 hexadecimal digits) and component_id for
     each row; an empty table gives an empty result and other columns of
-    ``docs`` are ignored.
+    ``docs`` are ignored.  Texts that share an id are linked through it.
     """
     marked = checkpointed(fingerprints(docs, id_col, text_col, shingle))
     prints = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))

@@ -62,6 +62,14 @@ def worker_state(build: Callable, source: str | bytes):
     return _state[key]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that a table doesn't have yet, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; null counts as empty.
 

@@ -237,3 +237,18 @@ def test_misplaced_rows_are_found(spark, days):
     lifecycle.replace_partition(t, t.default(), strays)
     found = {r.part_start: (r.n_rows, r.n_misplaced) for r in placement_check(t).collect()}
     assert found == {D(2020, 1, 1): (31, 0), D(2020, 2, 1): (29, 0), D(2030, 1, 1): (0, 0), None: (3, 2)}
+
+
+def test_archive_of_one_file_is_written_in_parallel(spark, days):
+    year = (D(2019, 1, 1), D(2020, 1, 1))
+    t = make(spark, days, [year])
+    part = t.ranges()[0]
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    # A year of the test's rows is far smaller than a task's usual least share.
+    spark.conf.set(least, "1b")
+    try:
+        folder, n_rows = t.write_archive(part)
+    finally:
+        spark.conf.unset(least)
+    assert n_rows == 365 and t.archive_matches(part, folder) == (365, 365, True)
+    assert len(spark.read.text(folder).inputFiles()) > 1

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -175,3 +176,22 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     got = {x.vec_id: (x.n_links, x.component_id, x.kept) for x in link_embeddings(df).collect()}
     assert got == {i: (count.get(i, 0), least[i], least[i] == i) for i in range(900)}
     assert link_embeddings(df.limit(0)).isEmpty()
+
+
+def test_line_keys_take_eight_bytes():
+    codes = np.random.default_rng(5).integers(1 << 27, 1 << 31, 6000 * 20, np.uint32)
+    column = line_dedup.packed(codes, np.arange(0, len(codes), 20))
+    lines = pa.RecordBatch.from_arrays([pa.array(range(7, 6007)), column], ["id", "code"])
+    rows = pa.Table.from_batches(line_dedup.packed_keys(iter([lines]), 0.8, buckets=16))
+    # Lines of 20 words may be 4 edits apart, which leaves one of 9 pairs in both.
+    assert rows["bucket"].to_pylist() == list(range(16)) and set(rows["base"].to_pylist()) == {7}
+    assert sum(len(x) for x in rows["entries"].to_pylist()) == 8 * 9 * 6000
+
+
+def test_lines_out_of_reach_are_left_out(spark):
+    a, b = (np.arange(10, dtype=np.uint32) + at for at in (0, 12))
+    column = line_dedup.packed(np.concatenate((a, b, [99], a[1:])).astype(np.uint32), np.array([0, 10, 20, 21]))
+    lines = spark.createDataFrame(list(enumerate(column.to_pylist())), "line long, code binary")
+    tiles = spark.createDataFrame([(5, i, i) for i in range(4)] + [(6, 0, 0), (6, 3, 0)], "tile long, line long, label long")
+    got = line_dedup.tiles_in_reach(tiles, lines, 0.8).collect()
+    assert sorted((x.tile, x.line) for x in got) == [(5, 0), (5, 3)]

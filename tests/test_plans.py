@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from tierline.operators.intervals import overlap_pairs
 from tierline.operators.tables import range_lookup_join
 from tierline.plans.managed import ManagedTable, Part
 from tierline.session import unique_name
@@ -38,3 +39,13 @@ def test_range_lookup_is_broadcast_hash_join(spark):
     joined = range_lookup_join(rows, "d", ranges)
     assert "BroadcastHashJoin" in plan_text(joined)
     assert joined.filter("part_start is not null").count() == sum(1 for i in range(100) if 1 + i % 28 < 15)
+
+
+def test_overlapping_ranges_are_not_broadcast(spark):
+    def ranges(side):
+        start = "timestamp_ntz'2000-01-01' + make_dt_interval(id)"
+        return spark.range(40).selectExpr(f"id AS {side}_id", f"'t' AS {side}_key", f"{start} AS {side}_start", f"{start} + interval 9 years AS {side}_end")
+
+    pairs = overlap_pairs(ranges("a"), ranges("b"), [("a_key", "b_key")], ("a_start", "a_end"), ("b_start", "b_end"))
+    assert "SortMergeJoin" in plan_text(pairs) and "Broadcast" not in plan_text(pairs)
+    assert pairs.count() == 40 * 40

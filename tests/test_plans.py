@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tierline.operators.intervals import overlap_pairs
+from tierline.operators.layout import layout_overlap_check
 from tierline.operators.tables import range_lookup_join
 from tierline.plans.managed import ManagedTable, Part
 from tierline.session import unique_name
@@ -49,3 +50,14 @@ def test_overlapping_ranges_are_not_broadcast(spark):
     pairs = overlap_pairs(ranges("a"), ranges("b"), [("a_key", "b_key")], ("a_start", "a_end"), ("b_start", "b_end"))
     assert "SortMergeJoin" in plan_text(pairs) and "Broadcast" not in plan_text(pairs)
     assert pairs.count() == 40 * 40
+
+
+def test_layout_check_does_not_broadcast_ranges(spark):
+    catalog = spark.range(30).selectExpr(
+        "'s' AS schemaname", "'t' AS tablename", "'t' AS partitiontablename", "'p' || id AS partitionname", "id = 0 AS partitionisdefault",
+        "concat(\"'\", 2000 + id, \"-01-01'::date\") AS partitionrangestart", "concat(\"'\", 2002 + id, \"-01-01'::date\") AS partitionrangeend",
+        "'warm' AS partitiontablespace",
+    )
+    check = layout_overlap_check(catalog)
+    assert "BroadcastHashJoin" not in plan_text(check)
+    assert [tuple(r) for r in check.collect()] == [("s", "t", 28, 0, 1)]

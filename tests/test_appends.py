@@ -63,3 +63,10 @@ def test_scheduled_runs_lose_no_row(spark, sf001):
                 archived = archived | F.coalesce(inside, F.lit(False))
     assert aside > 0
     assert rows.groupBy("as_of", "part_start", "part_end").count().where("count > 1").isEmpty()
+
+
+def test_a_large_range_is_appended_by_several_tasks(spark, days, tmp_path):
+    t = make(spark, days.limit(0), [(D(2018, 1, 1), D(2023, 1, 1))])
+    t.append(days, "all", str(tmp_path))
+    assert same_rows(t, days)
+    assert t.live_rows().where("part_start IS NOT NULL").select(F.input_file_name()).distinct().count() > 1

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql.types import StructType
+
 from tierline.sources import archive as codec
 
 # Made-up rows for the test, with the awkward values an archive must survive.
@@ -47,3 +49,11 @@ def test_bad_lines(spark):
     assert set(ok) == {1, 6, 7}
     assert ok[6].comment == "x,y" and ok[6].tags == ["a", "b"]
     assert ok[1].created_dttm == dt.datetime(2016, 1, 2, 3, 4, 5, 500000)
+
+
+def test_a_value_is_parsed_once(spark):
+    schema = StructType.fromDDL("id INT, tags ARRAY<STRING>")
+    lines = spark.range(3).selectExpr("id || ',[]' AS line")
+    back = codec.decode_lines(lines, schema).filter("_reason IS NULL")
+    assert back._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [(r.id, r.tags) for r in back.orderBy("id").collect()] == [(0, []), (1, []), (2, [])]

@@ -1,12 +1,15 @@
 """Erasing a code from live ranges, archives and set-aside rows."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.conftest import duck
 from tests.test_lifecycle import D, SCHEMA, days, layout, make
 from tierline.jobs.lifecycle_jobs import erase_rows_job
 from tierline.plans import erasure, lifecycle
-from tierline.plans.managed import LayoutError, Part
+from tierline.plans.managed import LayoutError, ManagedTable, Part
+from tierline.session import unique_name
+from tierline.sources import archive as codec
 
 
 def test_a_code_goes_from_every_place(spark, days, tmp_path):
@@ -57,3 +60,18 @@ def test_no_row_of_the_warehouse_is_left_out(spark, sf001):
     code = "LIKE '%2900000000015%'"
     hit = con.execute(f"SELECT (SELECT count(*) FROM openings WHERE barcode {code}) + (SELECT count(*) FROM archive_lines WHERE line {code})")
     assert sum(r.n_erased for r in rows) == hit.fetchone()[0]
+
+
+def test_only_archive_lines_with_the_code_are_decoded(spark, tmp_path, monkeypatch):
+    schema = StructType.fromDDL("code STRING, date DATE, note STRING")
+    t = ManagedTable(spark, unique_name("codes"), "s", "codes", "date", schema, {"pg_default": f"{tmp_path}/hot"}, f"{tmp_path}/s3")
+    codes = [("a,0115", None), ("x", "0115"), (None, None), ("1\\", "a")]
+    rows = spark.createDataFrame([(code, D(2020, 1, 5), note) for code, note in codes], schema)
+    t.create().load(rows, [Part(D(2020, 1, 1), D(2020, 2, 1), "pg_default")])
+    lifecycle.unload_partition(t, D(2020, 1, 1))
+    decode, decoded = codec.decode_lines, []
+    with monkeypatch.context() as m:
+        m.setattr(codec, "decode_lines", lambda lines, *args, **named: decoded.append(lines.count()) or decode(lines, *args, **named))
+        assert erasure.erase_archived(t, "code", "0115") == {(D(2020, 1, 1), D(2020, 2, 1), "s3"): 1}
+    assert decoded == [2]
+    assert sorted((r.code or "", r.note or "") for r in t.rows().collect()) == [("", ""), ("1\\", "a"), ("x", "0115")]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierline.plans.managed import PART_COLS, CountMismatch, LayoutError, ManagedTable, part_filter
 from tierline.plans.storage import move_files, remove_written
@@ -31,6 +32,16 @@ def line_carries(column: str, code: str) -> Column:
     return F.when(F.col("_reason").isNull(), carries(column, code)).otherwise(F.col("line").contains(code))
 
 
+def may_carry(table: ManagedTable, column: str, code: str) -> Column:
+    """Whether a line's text leaves open that :func:`line_carries` holds, so that it has to be decoded.
+
+    A code without escaped characters stands in the text as it does in the value.
+    """
+    if isinstance(table.data_schema[column].dataType, StringType) and not set("\\,\n\r") & set(code):
+        return F.col("line").contains(code)
+    return F.lit(True)
+
+
 def _tally(rows: DataFrame, hit: Column) -> dict[tuple, tuple[int, int]]:
     """Rows that stay and rows to erase, by partition (one small row each)."""
     counted = rows.groupBy(*PART_COLS).agg(F.count_if(~hit).alias("stay"), F.count_if(hit).alias("go")).collect()
@@ -51,13 +62,17 @@ def erase_live(table: ManagedTable, column: str, code: str) -> dict[tuple, int]:
 
 def erase_archived(table: ManagedTable, column: str, code: str) -> dict[tuple, int]:
     """Erase from text archives; the lines that stay are copied as they are.  Lines erased by partition."""
-    hit = line_carries(column, code)
-    lines = codec.decode_lines(table.spark.table(table.archive_name), table.data_schema, keep=["line", *PART_COLS])
-    tally = {k: n for k, n in _tally(lines, hit).items() if n[1]}
-    for p in table.layout():
-        if p.archived and p.key() in tally:
-            table.seed_archive(p, lines.filter(part_filter([p]) & ~hit), tally[p.key()][0])
-    return {k: go for k, (_, go) in tally.items()}
+    hit, open_case = line_carries(column, code), may_carry(table, column, code)
+    lines = table.spark.table(table.archive_name)
+    decoded = codec.decode_lines(lines.filter(open_case), table.data_schema, keep=["line", *PART_COLS])
+    erased = {k: go for k, (_, go) in _tally(decoded, hit).items() if go}
+    parts = [p for p in table.layout() if p.archived and p.key() in erased]
+    n_lines = _tally(lines.filter(part_filter(parts)), F.lit(False))
+    for p in parts:
+        others = lines.filter(part_filter([p]) & ~open_case).select("line")
+        kept = others.unionAll(decoded.filter(part_filter([p]) & ~hit).select("line"))
+        table.seed_archive(p, kept, n_lines[p.key()][0] - erased[p.key()])
+    return erased
 
 
 def erase_set_aside(

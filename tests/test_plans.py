@@ -12,6 +12,7 @@ from tierline.operators.layout import layout_overlap_check
 from tierline.operators.tables import range_lookup_join
 from tierline.plans.managed import ManagedTable, Part
 from tierline.session import unique_name
+from tierline.sources.catalog import readable_ranges
 
 SCHEMA = StructType([StructField("id", IntegerType()), StructField("d", DateType())])
 
@@ -61,3 +62,14 @@ def test_layout_check_does_not_broadcast_ranges(spark):
     check = layout_overlap_check(catalog)
     assert "BroadcastHashJoin" not in plan_text(check)
     assert [tuple(r) for r in check.collect()] == [("s", "t", 28, 0, 1)]
+
+
+def test_a_bound_is_read_once(spark):
+    catalog = spark.range(2).selectExpr(
+        "'s' AS schemaname", "'t' AS tablename", "'t' AS partitiontablename", "'p' || id AS partitionname", "id = 0 AS partitionisdefault",
+        "'x' AS partitiontablespace", "concat(\"'2024-01-0\", id, \"'::date\") AS partitionrangestart", "\"'2024-02-01'::date\" AS partitionrangeend",
+    )
+    ranges = readable_ranges(catalog.repartition(1))
+    # Each bound's text has its quotes taken off for a check and a conversion, as a date and as a timestamp.
+    assert ranges._jdf.queryExecution().optimizedPlan().toString().count("^'([^']*)'::") == 8
+    assert [r.part_start for r in ranges.collect()] == [dt.datetime(2024, 1, 1)]

@@ -178,6 +178,18 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert link_embeddings(df.limit(0)).isEmpty()
 
 
+def test_pairs_of_a_large_group_come_in_pieces(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PAIRS", 1000)
+    rows = np.random.default_rng(3).standard_normal((300, 70))
+    rows[:200] = 1 + rows[:200] / 3
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    pieces = list(embedding_dedup.near_pairs(rows, rows, embedding_dedup.principal_axes(rows), 0.9))
+    assert max(len(p) for p, _ in pieces) <= 1000
+    found = [pair for p, q in pieces for pair in zip(p.tolist(), q.tolist())]
+    assert sorted(found) == [(i, j) for i, j in np.argwhere(rows @ rows.T >= 0.9).tolist()]
+    assert len(found) > 10_000
+
+
 def test_line_keys_take_eight_bytes():
     codes = np.random.default_rng(5).integers(1 << 27, 1 << 31, 6000 * 20, np.uint32)
     column = line_dedup.packed(codes, np.arange(0, len(codes), 20))

Compare near embeddings in larger tiles (embedding_dedup)

Symptom: CPU time and shuffle grow faster than the number of vectors.
Evidence: From 10,256 to 51,282 vectors, the rows sent to tile pairs grew from 61,536 to 1,637,821, the shuffle from 30 to 264 MB and CPU time from 4.9 to 33.7 s.
Fix: A tile holds up to 8,192 vectors instead of 2,048, so each vector is sent to a fourth as many pairs of tiles or fewer. Tiles are compared strip by strip, with one matrix product that bounds every cosine, and pairs are counted as they are found, so a task needs less memory than before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 267 -> 192 s, shuffle 1.24 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 143 -> 68 MB; at 6 GB of input CPU 6483 -> 1879 s, shuffle 39.80 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 125 -> 38 s, peak JVM execution memory of a task 671 -> 285 MB; with hot keys, at 0.6 GB of input CPU 242 -> 220 s, shuffle 0.51 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from tierline.llm.components import connected_components
 from tierline.llm.text import checkpointed
 
-#: Vectors of a tile.
-TILE = 2048
+#: Vectors of a tile; those of more than WIDE components come in smaller tiles, down to a fourth.
+TILE = 8192
+WIDE = 256
 #: Vectors that the principal axes are fitted on; they only decide how early a comparison stops.
 SAMPLE = 10_000
 #: Axes added to a comparison at a time.
-STEP = 16
+STEP = 32
+#: Vectors of one tile that are compared with the other tile at once.
+STRIP = 256
 #: Pairs followed at once after the first step.
-PAIRS = 200_000
+PAIRS = 100_000
+#: Rounding that the first step may carry, which is done in single precision.
+COARSE = 1e-5
 #: Rounding that a rotated sum may carry; pairs this near to the threshold are computed again.
 ROUNDING = 1e-9
 #: Bands along the first axis.
@@ -44,34 +49,41 @@ def principal_axes(rows: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
 
 
-def near_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose cosine reaches the threshold.
+def lengths_left(rows: np.ndarray) -> np.ndarray:
+    """The length that each row has in the axes from every STEP-th one on, and a last zero."""
+    steps = np.add.reduceat(rows**2, np.arange(0, rows.shape[1], STEP), axis=1)
+    return np.pad(np.sqrt(np.cumsum(steps[:, ::-1], axis=1)[:, ::-1]), ((0, 0), (0, 1)))
+
+
+def near_pairs(
+    left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows whose cosine reaches the threshold, up to PAIRS at a time.
 
     Leading axes are summed first.  What the others can still add is at most
     the product of the lengths left, so most pairs end after the first step.
+    That product is one more column there, so a matrix product gives the most
+    that each cosine can be.
     """
     a, b = left @ axes, right @ axes
-    rest_a, rest_b = (np.sqrt(np.cumsum(x[:, ::-1] ** 2, axis=1)[:, ::-1]) for x in (a, b))
-    rest_a, rest_b = (np.pad(x, ((0, 0), (0, 1))) for x in (rest_a, rest_b))
+    rest_a, rest_b = lengths_left(a), lengths_left(b)
+    first_a, first_b = (np.hstack((x[:, :STEP], r[:, 1:2])).astype(np.float32) for x, r in ((a, rest_a), (b, rest_b)))
     least = threshold - ROUNDING
-    done = min(STEP, a.shape[1])
-    sums = a[:, :done] @ b[:, :done].T
-    i, j = np.nonzero(sums + np.outer(rest_a[:, done], rest_b[:, done]) >= least)
-    found = []
-    for at in range(0, len(i), PAIRS):
-        p, q = i[at : at + PAIRS], j[at : at + PAIRS]
-        cosine = sums[p, q]
-        for axis in range(done, a.shape[1], STEP):
-            end = axis + STEP
-            cosine = cosine + np.einsum("ij,ij->i", a[p, axis:end], b[q, axis:end])
-            end = min(end, a.shape[1])
-            open_ = cosine + rest_a[p, end] * rest_b[q, end] >= least
-            p, q, cosine = p[open_], q[open_], cosine[open_]
-        near = np.abs(cosine - threshold) <= ROUNDING
-        cosine[near] = np.einsum("ij,ij->i", left[p[near]], right[q[near]])
-        found.append((p[cosine >= threshold], q[cosine >= threshold]))
-    p, q = zip(*found) if found else ((np.zeros(0, np.int64),), (np.zeros(0, np.int64),))
-    return np.concatenate(p), np.concatenate(q)
+    for strip in range(0, len(left), STRIP):
+        most = first_a[strip : strip + STRIP] @ first_b.T
+        found = np.flatnonzero(most >= threshold - COARSE)
+        for at in range(0, len(found), PAIRS):
+            p, q = np.divmod(found[at : at + PAIRS], len(right))
+            p += strip
+            cosine = np.zeros(len(p))
+            for step, axis in enumerate(range(0, a.shape[1], STEP), 1):
+                cosine = cosine + np.einsum("ij,ij->i", a[p, axis : axis + STEP], b[q, axis : axis + STEP])
+                open_ = cosine + rest_a[p, step] * rest_b[q, step] >= least
+                p, q, cosine = p[open_], q[open_], cosine[open_]
+            near = np.abs(cosine - threshold) <= ROUNDING
+            cosine[near] = np.einsum("ij,ij->i", left[p[near]], right[q[near]])
+            if (reached := cosine >= threshold).any():
+                yield p[reached], q[reached]
 
 
 def roots(size: int, p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -121,8 +133,9 @@ def link_embeddings(
     shared = spark.sparkContext.broadcast((axes, bounds))
     # Unit vectors with this cosine are at most so far apart, and so are their places on an axis.
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + ROUNDING
-    parts = max(1, -(-total // (TILE * BANDS)))
-    merge = max(1, TILE * BANDS // total)
+    size = max(TILE // 4, min(TILE, TILE * WIDE // max(lengths, default=1)))
+    parts = max(1, -(-total // (size * BANDS)))
+    merge = max(1, size * BANDS // total)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number each vector's band, and the first and last band in its reach."""
@@ -161,15 +174,17 @@ def link_embeddings(
         one = table["a"][0] == table["b"][0]
         if not one and tile.min() == tile.max():
             left = left[:0]
-        p, q = near_pairs(units[left], units[right], shared.value[0][units.shape[1]], threshold)
-        p, q = left[p], right[q]
-        if one:
-            p, q = p[p < q], q[p < q]
-        links = np.bincount(p, copies[q], len(ids)) + np.bincount(q, copies[p], len(ids))
+        links, every = np.zeros(len(ids)), np.arange(len(ids))
+        root = every
+        # Pairs are counted as they come: in a large group there are too many to keep.
+        for p, q in near_pairs(units[left], units[right], shared.value[0][units.shape[1]], threshold):
+            p, q = left[p], right[q]
+            if one:
+                p, q = p[p < q], q[p < q]
+            links += np.bincount(p, copies[q], len(ids)) + np.bincount(q, copies[p], len(ids))
+            root = roots(len(ids), np.concatenate((every, p)), np.concatenate((root, q)))
         linked = np.flatnonzero(links)
-        return pa.table(
-            {"first": ids[linked], "links": links[linked].astype(np.int64), "root": ids[roots(len(ids), p, q)[linked]]}
-        )
+        return pa.table({"first": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
 
     found = checkpointed(met.groupBy("length", "a", "b").applyInArrow(compare, "first long, links long, root long"))
     components = connected_components(found.select("first", "root"))

@@ -178,6 +178,17 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert link_embeddings(df.limit(0)).isEmpty()
 
 
+def test_equal_vectors_meet_by_their_hash(spark):
+    vectors = [[0.0, 1.0], [-0.0, 1.0], None, [1.0, 0.0], None, [0.0, 1.0, 0.0], [0.0, 1.0], [], [None, 1.0], [1.0, -0.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)) + [(3, [1.0, 0.0])], "vec_id long, embedding array<float>")
+    linked = link_embeddings(df)
+    got = sorted((x.vec_id, x.n_links, x.component_id) for x in linked.collect())
+    alone = [(i, 0, i) for i in (2, 4, 5, 7, 8)]
+    assert got == sorted([(i, 2, 0) for i in (0, 1, 6)] + [(i, 2, 3) for i in (3, 3, 9)] + alone)
+    joins = re.findall(r"Join LeftOuter, \(\(?(\w+)#", linked._jdf.queryExecution().optimizedPlan().toString())
+    assert joins[0] == "hash"
+
+
 def test_pairs_of_a_large_group_come_in_pieces(monkeypatch):
     monkeypatch.setattr(embedding_dedup, "PAIRS", 1000)
     rows = np.random.default_rng(3).standard_normal((300, 70))

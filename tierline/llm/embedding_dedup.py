Match vectors to their groups by hash first (embedding_dedup)

Symptom: The last join takes a growing share of the CPU time as vectors are added.
Evidence: It sorts both sides by the vector itself, component by component. In the query's stages on 51,282 vectors, this join was the most expensive one.
Fix: A 64-bit hash of the vector comes first among the join's keys. Vectors are still compared, but only where hashes are equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 267 -> 192 s, shuffle 1.24 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 143 -> 68 MB; at 6 GB of input CPU 6483 -> 1879 s, shuffle 39.80 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 125 -> 38 s, peak JVM execution memory of a task 671 -> 285 MB; with hot keys, at 0.6 GB of input CPU 242 -> 220 s, shuffle 0.51 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -192,12 +192,15 @@ def link_embeddings(
         distinct.join(found.groupBy("first").agg(F.sum("links").alias("links")), "first", "left")
         .join(components, F.col("first") == F.col("node"), "left")
         .select(
+            F.xxhash64("vector").alias("hash"),
             "vector",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "first").alias("component_id"),
         )
     )
-    linked = rows.withColumn("vector", F.when(usable(F.col("vector")), F.col("vector"))).join(groups, "vector", "left")
+    known = rows.withColumn("vector", F.when(usable(F.col("vector")), F.col("vector")))
+    # Spark sorts by the hash then, and needn't compare vectors component by component.
+    linked = known.withColumn("hash", F.xxhash64("vector")).join(groups, ["hash", "vector"], "left")
     component = F.coalesce("component_id", "vec_id")
     return linked.select(
         "vec_id",

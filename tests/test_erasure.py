@@ -75,3 +75,24 @@ def test_only_archive_lines_with_the_code_are_decoded(spark, tmp_path, monkeypat
         assert erasure.erase_archived(t, "code", "0115") == {(D(2020, 1, 1), D(2020, 2, 1), "s3"): 1}
     assert decoded == [2]
     assert sorted((r.code or "", r.note or "") for r in t.rows().collect()) == [("", ""), ("1\\", "a"), ("x", "0115")]
+
+
+def test_an_archive_is_read_once_to_be_copied(spark, tmp_path, monkeypatch):
+    schema = StructType.fromDDL("code STRING, date DATE, note STRING")
+    t = ManagedTable(spark, unique_name("codes"), "s", "codes", "date", schema, {"pg_default": f"{tmp_path}/hot"}, f"{tmp_path}/s3")
+    rows = spark.createDataFrame([(code, D(2020, 1, 5), None) for code in ("a0115", "x", "x", None)], schema)
+    t.create().load(rows, [Part(D(2020, 1, 1), D(2020, 2, 1), "pg_default")])
+    lifecycle.unload_partition(t, D(2020, 1, 1))
+    seed, copies = ManagedTable.seed_archive, []
+
+    def noted(table, part, lines, expected=None):
+        copies.append((lines._jdf.queryExecution().optimizedPlan().toString().count("Relation "), expected))
+        seed(table, part, lines, expected)
+
+    monkeypatch.setattr(ManagedTable, "seed_archive", noted)
+    archive = (D(2020, 1, 1), D(2020, 2, 1), "s3")
+    assert erasure.erase_archived(t, "code", "0115") == {archive: 1}
+    # A table that was opened anew doesn't know how many lines its archives have.
+    assert erasure.erase_archived(t.reopened(), "code", "x") == {archive: 2}
+    assert copies == [(1, 3), (1, 1)]
+    assert [r.code for r in t.rows().collect()] == [None]

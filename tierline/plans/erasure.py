@@ -48,16 +48,17 @@ def _tally(rows: DataFrame, hit: Column) -> dict[tuple, tuple[int, int]]:
     return {(r.part_start, r.part_end, r.tier): (r.stay, r.go) for r in counted}
 
 
-def erase_live(table: ManagedTable, column: str, code: str) -> dict[tuple, int]:
-    """Erase from live partitions and the default, in one job; rows erased by partition."""
+def erase_live(table: ManagedTable, column: str, code: str) -> dict[tuple, tuple[int, int]]:
+    """Erase from live partitions and the default, in one job; rows left and rows erased by partition."""
     hit = carries(column, code)
-    tally = {k: n for k, n in _tally(table.live_rows(), hit).items() if n[1]}
+    counted = _tally(table.live_rows(), hit)
+    tally = {k: n for k, n in counted.items() if n[1]}
     parts = [p for p in table.layout() if not p.archived and p.key() in tally]
     if parts:
         kept = table.live_rows().filter(part_filter(parts) & ~hit)
         staged = table.stage(kept, parts, sum(stay for stay, _ in tally.values()), rebalance=True)
         table.publish(staged, parts)
-    return {k: go for k, (_, go) in tally.items()}
+    return counted
 
 
 def erase_archived(table: ManagedTable, column: str, code: str) -> dict[tuple, int]:
@@ -65,14 +66,16 @@ def erase_archived(table: ManagedTable, column: str, code: str) -> dict[tuple, i
     hit, open_case = line_carries(column, code), may_carry(table, column, code)
     lines = table.spark.table(table.archive_name)
     decoded = codec.decode_lines(lines.filter(open_case), table.data_schema, keep=["line", *PART_COLS])
-    erased = {k: go for k, (_, go) in _tally(decoded, hit).items() if go}
-    parts = [p for p in table.layout() if p.archived and p.key() in erased]
-    n_lines = _tally(lines.filter(part_filter(parts)), F.lit(False))
+    tally = {k: n for k, n in _tally(decoded, hit).items() if n[1]}
+    parts = [p for p in table.layout() if p.archived and p.key() in tally]
+    n_lines = table.line_counts(parts)
     for p in parts:
-        others = lines.filter(part_filter([p]) & ~open_case).select("line")
-        kept = others.unionAll(decoded.filter(part_filter([p]) & ~hit).select("line"))
-        table.seed_archive(p, kept, n_lines[p.key()][0] - erased[p.key()])
-    return erased
+        stay, go = tally[p.key()]
+        kept = lines.filter(part_filter([p]) & ~open_case).select("line")
+        if stay:
+            kept = kept.unionAll(decoded.filter(part_filter([p]) & ~hit).select("line"))
+        table.seed_archive(p, kept, n_lines[p.key()] - go)
+    return {k: go for k, (_, go) in tally.items()}
 
 
 def erase_set_aside(
@@ -125,10 +128,14 @@ def erase_rows(
     Columns: part_start, part_end, tier, n_rows (left), n_erased.  Emptied
     partitions stay registered, and a second run erases nothing.
     """
-    erased = erase_live(table, column, code) | erase_archived(table, column, code)
+    live = erase_live(table, column, code)
+    archived = erase_archived(table, column, code)
     aside = erase_set_aside(table, row_folders, line_folders, column, code)
-    left = table.count_map()
-    report = [(*p.key(), left.get(p.key(), 0), erased.get(p.key(), 0)) for p in table.layout()]
+    layout = table.layout()
+    # Live rows were counted on the way, and the new copies were checked against that.
+    left = table.count_map([p for p in layout if p.archived])
+    tally = {k: (n, archived.get(k, 0)) for k, n in left.items()} | live
+    report = [(*p.key(), *tally.get(p.key(), (0, 0))) for p in layout]
     return table.spark.createDataFrame(
         [*report, (None, None, SET_ASIDE, *aside)],
         "part_start date, part_end date, tier string, n_rows bigint, n_erased bigint",

@@ -189,8 +189,16 @@ def test_equal_vectors_meet_by_their_hash(spark):
     assert joins[0] == "hash"
 
 
-def test_pairs_of_a_large_group_come_in_pieces(monkeypatch):
+def test_vectors_that_share_an_id_are_one_node(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [-1.0, 0.0]), (None, [-1.0, 0.0])]
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted((x.vec_id or 0, x.component_id) for x in got) == [(0, 3), (1, 1), (1, 1), (2, 1), (3, 3)]
+
+
+@pytest.mark.parametrize("dense", [0, 16])
+def test_pairs_of_a_large_group_come_in_pieces(monkeypatch, dense):
     monkeypatch.setattr(embedding_dedup, "PAIRS", 1000)
+    monkeypatch.setattr(embedding_dedup, "DENSE", dense)
     rows = np.random.default_rng(3).standard_normal((300, 70))
     rows[:200] = 1 + rows[:200] / 3
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)

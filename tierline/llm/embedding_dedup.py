Compute the cosines of a large group at once (embedding_dedup)

Symptom: A large group of near copies takes long, and in larger tiles it falls to fewer tasks.
Evidence: On 30,000 made-up vectors, a fifth of them near copies of one, the query took 25 s with small tiles and 39 s with large ones, since every near pair was followed by itself.
Fix: Where at least a sixteenth of the pairs is left after the first step, one matrix product gives their cosines. Pairs within a group that is known already don't go through the search for groups again.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 267 -> 192 s, shuffle 1.24 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 143 -> 68 MB; at 6 GB of input CPU 6483 -> 1879 s, shuffle 39.80 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 125 -> 38 s, peak JVM execution memory of a task 671 -> 285 MB; with hot keys, at 0.6 GB of input CPU 242 -> 220 s, shuffle 0.51 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -23,6 +23,8 @@ STEP = 32
 STRIP = 256
 #: Pairs followed at once after the first step.
 PAIRS = 100_000
+#: Share of a strip's pairs (one in so many) from which on all its cosines are computed at once.
+DENSE = 16
 #: Rounding that the first step may carry, which is done in single precision.
 COARSE = 1e-5
 #: Rounding that a rotated sum may carry; pairs this near to the threshold are computed again.
@@ -63,7 +65,8 @@ def near_pairs(
     Leading axes are summed first.  What the others can still add is at most
     the product of the lengths left, so most pairs end after the first step.
     That product is one more column there, so a matrix product gives the most
-    that each cosine can be.
+    that each cosine can be.  Where many pairs are left, as in a large group,
+    another one gives their cosines; else each pair is followed by itself.
     """
     a, b = left @ axes, right @ axes
     rest_a, rest_b = lengths_left(a), lengths_left(b)
@@ -72,14 +75,20 @@ def near_pairs(
     for strip in range(0, len(left), STRIP):
         most = first_a[strip : strip + STRIP] @ first_b.T
         found = np.flatnonzero(most >= threshold - COARSE)
+        dense = len(found) * DENSE > most.size
+        if dense:
+            cosines = (a[strip : strip + STRIP] @ b.T).ravel()
         for at in range(0, len(found), PAIRS):
             p, q = np.divmod(found[at : at + PAIRS], len(right))
             p += strip
-            cosine = np.zeros(len(p))
-            for step, axis in enumerate(range(0, a.shape[1], STEP), 1):
-                cosine = cosine + np.einsum("ij,ij->i", a[p, axis : axis + STEP], b[q, axis : axis + STEP])
-                open_ = cosine + rest_a[p, step] * rest_b[q, step] >= least
-                p, q, cosine = p[open_], q[open_], cosine[open_]
+            if dense:
+                cosine = cosines[found[at : at + PAIRS]]
+            else:
+                cosine = np.zeros(len(p))
+                for step, axis in enumerate(range(0, a.shape[1], STEP), 1):
+                    cosine = cosine + np.einsum("ij,ij->i", a[p, axis : axis + STEP], b[q, axis : axis + STEP])
+                    open_ = cosine + rest_a[p, step] * rest_b[q, step] >= least
+                    p, q, cosine = p[open_], q[open_], cosine[open_]
             near = np.abs(cosine - threshold) <= ROUNDING
             cosine[near] = np.einsum("ij,ij->i", left[p[near]], right[q[near]])
             if (reached := cosine >= threshold).any():
@@ -182,7 +191,9 @@ def link_embeddings(
             if one:
                 p, q = p[p < q], q[p < q]
             links += np.bincount(p, copies[q], len(ids)) + np.bincount(q, copies[p], len(ids))
-            root = roots(len(ids), np.concatenate((every, p)), np.concatenate((root, q)))
+            apart = root[p] != root[q]
+            if apart.any():
+                root = roots(len(ids), np.concatenate((every, p[apart])), np.concatenate((root, q[apart])))
         linked = np.flatnonzero(links)
         return pa.table({"first": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
 
